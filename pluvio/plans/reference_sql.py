@@ -1,0 +1,27 @@
+"""Independent SQL statements of what some queries return.
+
+They are plain SQL over tables registered under their names (observations,
+model_params, ...), used as a second implementation to test the DataFrame
+plans against. Statements over the clean table start from the cleaning
+statement as a common table expression named ``clean``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def sql_file(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_sql(name: str) -> str:
+    """The SQL statement for ``name``; statements over ``clean`` get its definition."""
+    text = sql_file(name)
+    if name == "clean_observations":
+        return text
+    if "-- uses: clean" in text:
+        return f"WITH clean AS (\n{sql_file('clean_observations')}\n)\n{text}"
+    return text
