@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 # A date written exactly as yyyy-MM-dd.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# A finite decimal or scientific number: optional sign, digits with an optional
-# fraction (or a bare fraction such as .5), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal or scientific number between optional surrounding white space:
+# optional sign, digits with an optional fraction (or a bare fraction such as
+# .5), optional exponent.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Optional sign and ASCII digits only.
 DIGITS_PATTERN = r"^[+-]?[0-9]+$"
@@ -26,10 +27,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_iso_date(c, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text exactly ``yyyy-MM-dd`` that forms a real calendar date, else null."""
+def parse_iso_date(c) -> Column:
+    """Text exactly ``yyyy-MM-dd`` that forms a real calendar date, else null.
+
+    The pattern fixes the layout, so the cheap text-to-date cast (no formatter)
+    only has to reject impossible days such as 2021-02-30.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, fmt))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_number(c) -> Column:
@@ -40,8 +45,7 @@ def parse_number(c) -> Column:
     check drops values whose exponent overflows a double.
     """
     c = _col(c)
-    text = F.regexp_replace(c, _EDGE_SPACE, "")
-    value = F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+    value = F.when(c.rlike(NUMBER_PATTERN), c.cast("double"))
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
@@ -56,8 +60,11 @@ def normalize_text(c) -> Column:
     """Trim U+0020 spaces, then upper-case the first letter of each space-separated
     word and lower-case the rest; empty text becomes null.
 
-    Unlike ``initcap`` this upper-cases (not title-cases) the first letter, and it
-    applies no Unicode normalisation, so composed and decomposed spellings stay apart.
+    ASCII text takes the fast built-in ``initcap`` (for ASCII, title case and
+    upper case agree). Other text is cased word by word with ``upper``, because
+    ``initcap`` title-cases (``ß`` becomes ``Ss``, ``ǆ`` becomes ``ǅ``). No
+    Unicode normalisation is applied, so composed and decomposed spellings stay
+    apart.
     """
     c = _col(c)
     trimmed = F.trim(c)
@@ -66,8 +73,8 @@ def normalize_text(c) -> Column:
         words,
         lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))),
     )
-    joined = F.array_join(cased, " ")
-    return F.when(trimmed != "", joined)
+    ascii_only = trimmed.rlike(r"^[\x00-\x7F]*$")
+    return F.when(trimmed != "", F.when(ascii_only, F.initcap(trimmed)).otherwise(F.array_join(cased, " ")))
 
 
 def utc_date(ts) -> Column:

@@ -25,18 +25,42 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
-def converted_columns(date_fmt: str = "yyyy-MM-dd") -> list[Column]:
+def converted_columns() -> list[Column]:
     """Typed clean columns computed from the raw text columns."""
-    d = parse_iso_date("date", date_fmt)
+    d = parse_iso_date("date")
     cols = [d.alias("date"), normalize_text("location").alias("location")]
     cols += [parse_number(c).alias(c) for c in MEASURES]
     cols.append(normalize_text("rain_category").alias("rain_category"))
     return cols
 
 
-def convert_observations(raw: DataFrame, date_fmt: str = "yyyy-MM-dd") -> DataFrame:
+def spread_scan(raw: DataFrame) -> DataFrame:
+    """Spreads a batch scan that yields fewer partitions than the cluster has
+    cores (a small file with few row groups), so the text parsing that follows
+    uses every core. Large tables already scan in many splits and are left as
+    they are; streams are left alone."""
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
+def typed_once(raw: DataFrame, keep=(), prefix: str = "") -> DataFrame:
+    """``keep`` columns and the typed clean values, each parsed once per row.
+
+    The conversion runs inside a one-row generator: filters on the typed values
+    then read them instead of Catalyst inlining the text parsing into every
+    condition that mentions a column (which parsed each value several times).
+    """
+    typed = F.struct(*[c.alias(prefix + n) for c, n in zip(converted_columns(), CLEAN_KEY)])
+    return spread_scan(raw).select(*keep, F.inline(F.array(typed)))
+
+
+def convert_observations(raw: DataFrame) -> DataFrame:
     """Typed readings with month and season, one row per raw row (no filter yet)."""
-    typed = raw.select(*converted_columns(date_fmt))
+    typed = typed_once(raw)
     return typed.withColumns({"month": F.month("date"), "season": season("month")})
 
 
@@ -73,39 +97,41 @@ def filter_valid_ranges(df: DataFrame, rules=RANGES) -> DataFrame:
     return df.where(range_condition(rules))
 
 
-def judge_observations(raw: DataFrame, date_fmt: str = "yyyy-MM-dd") -> DataFrame:
+def judge_observations(raw: DataFrame, extra=()) -> DataFrame:
     """Raw columns, their clean conversion (prefixed ``clean_``) and ``reason``.
 
     ``reason`` is ``missing`` when some clean column is null, else
     ``out_of_range`` when the range rule fails, else null (the row is clean,
     though it may still repeat another).
     """
-    raw_cols = [F.col(c) for c in RAW_COLUMNS if c in raw.columns]
-    conv = raw.select(*raw_cols, *[c.alias(f"clean_{n}") for c, n in zip(converted_columns(date_fmt), CLEAN_KEY)])
+    raw_cols = [c for c in RAW_COLUMNS if c in raw.columns] + list(extra)
+    conv = typed_once(raw, raw_cols, prefix="clean_")
     conv = conv.withColumn("clean_month", F.month("clean_date")).withColumn("clean_season", season("clean_month"))
     complete = complete_condition(CLEAN_COLUMNS, prefix="clean_")
     in_range = range_condition(RANGES, prefix="clean_")
     return conv.withColumn("reason", F.when(~complete, MISSING).when(~in_range, OUT_OF_RANGE))
 
 
-def clean_observations(raw: DataFrame, date_fmt: str = "yyyy-MM-dd") -> DataFrame:
+def clean_observations(raw: DataFrame) -> DataFrame:
     """The clean observation table: typed, normalised, complete, in range, distinct.
 
     Columns: date, location, the five measures, rain_category, month, season.
+    Month and season depend on the date only, so they are derived after the
+    distinct, which shuffles just the eight stored values.
     """
-    typed = convert_observations(raw, date_fmt)
-    complete = typed.where(complete_condition(CLEAN_COLUMNS))
-    return complete.where(range_condition()).dropDuplicates(list(CLEAN_KEY))
+    typed = typed_once(raw)
+    kept = typed.where(complete_condition(CLEAN_KEY) & range_condition()).distinct()
+    return kept.withColumns({"month": F.month("date"), "season": season(F.month("date"))})
 
 
-def clean_audit_counts(raw: DataFrame, date_fmt: str = "yyyy-MM-dd") -> DataFrame:
+def clean_audit_counts(raw: DataFrame) -> DataFrame:
     """Rows in, rows each cleaning step removes and rows out, as one row.
 
     One scan and one aggregation: incomplete and out-of-range rows are counted by
     their reason, clean rows are grouped by their values (partially aggregated
     on the map side) so that repeats are counted without collecting any group.
     """
-    judged = judge_observations(raw, date_fmt)
+    judged = judge_observations(raw)
     ok = F.col("reason").isNull()
     keyed = judged.select(
         "reason",
@@ -121,17 +147,19 @@ def clean_audit_counts(raw: DataFrame, date_fmt: str = "yyyy-MM-dd") -> DataFram
     )
 
 
-def rejected_observations(raw: DataFrame, date_fmt: str = "yyyy-MM-dd") -> DataFrame:
+def rejected_observations(raw: DataFrame) -> DataFrame:
     """Every raw row that does not reach the clean table as itself, with the
     first reason: missing, out_of_range or duplicate.
 
     Among raw rows with equal clean values one is kept: the one with the smallest
-    scan position. The keepers come from an aggregation (map-side combined, so a
+    scan position (numbered at the scan, before any shuffle, so both uses of the
+    numbering see the same values). The keepers come from an aggregation (map-side combined, so a
     huge group of copies costs one row per task), and the other rows find theirs
     through an equi-join on the clean values, which adaptive execution splits
     when one group is hot.
     """
-    judged = judge_observations(raw, date_fmt).withColumn("_row_id", F.monotonically_increasing_id())
+    numbered = raw.withColumn("_row_id", F.monotonically_increasing_id())
+    judged = judge_observations(numbered, extra=["_row_id"])
     raw_cols = [c for c in RAW_COLUMNS if c in raw.columns]
     rejected = judged.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
     clean = judged.where(F.col("reason").isNull())

@@ -151,7 +151,7 @@ def parse_request_fields(requests: DataFrame) -> DataFrame:
     return out.withColumn("_bad", bad)
 
 
-def batch_forecast(requests: DataFrame, params: DataFrame) -> DataFrame:
+def batch_forecast(requests: DataFrame, params: DataFrame, dedupe: bool = True) -> DataFrame:
     """One answer per distinct request: forecast in mm (2 places) and level, or the
     reason there is none: unknown_model, invalid_model or bad_input.
 
@@ -159,7 +159,7 @@ def batch_forecast(requests: DataFrame, params: DataFrame) -> DataFrame:
     step, so even a heavily repeated request costs one row per task). The
     parameter table, checked to be small, is broadcast once to every task.
     """
-    distinct = requests.dropDuplicates(["request_id"])
+    distinct = requests.dropDuplicates(["request_id"]) if dedupe else requests
     parsed = parse_request_fields(distinct)
     checked = params.select(
         F.col("model_version").alias("_version"),

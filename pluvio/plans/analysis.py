@@ -127,3 +127,9 @@ def location_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_days(spark: SparkSession, folder: str) -> DataFrame:
     return TS.approx_distinct_days(clean_table(spark, folder))
+
+
+def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    from pluvio.sources.tables import read_observations
+
+    return TS.late_arrivals_report(read_observations(spark, folder))

@@ -12,7 +12,8 @@ from pluvio.operators.cleaning import (
     judge_observations,
     rejected_observations,
 )
-from pluvio.schema import CLEAN_COLUMNS, CLEAN_KEY
+from pluvio.functions.weather import season
+from pluvio.schema import CLEAN_KEY
 from pluvio.session import work_dir
 from pluvio.sources.tables import read_observations
 
@@ -34,9 +35,10 @@ def write_clean_table(raw: DataFrame, path: str) -> dict:
     )
     clean = (
         counted.where(F.col("reason").isNull())
-        .select(*[F.col(f"clean_{c}").alias(c) for c in CLEAN_COLUMNS])
-        .dropDuplicates(list(CLEAN_KEY))
+        .select(*[F.col(f"clean_{c}").alias(c) for c in CLEAN_KEY])
+        .distinct()
         .observe(after, F.count(F.lit(1)).alias("rows_out"))
+        .withColumns({"month": F.month("date"), "season": season(F.month("date"))})
     )
     clean.write.mode("overwrite").parquet(path)
     steps, out = before.get, after.get

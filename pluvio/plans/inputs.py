@@ -1,13 +1,50 @@
-"""Shared inputs of the query plans."""
+"""Shared inputs of the query plans.
+
+Analyses read the clean table, as the cleaning job writes it: the first plan
+that needs it cleans the raw observations once and writes the result under the
+session's shared checkpoint folder, keyed by a fingerprint of the raw files
+(path, sizes, modification times); later plans read that table. A changed raw
+table has a new fingerprint, so it is cleaned again.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators.cleaning import clean_observations
-from pluvio.sources.tables import read_observations
+from pluvio.session import checkpoint_dir
+from pluvio.sources.tables import read_observations, table_path
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: names, sizes and modification times."""
+    fs, hpath = _hadoop_fs(spark, path)
+    files = fs.listFiles(hpath, True)
+    parts = [path]
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:32]
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(hpath)
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean observation table computed from the raw observations in ``folder``."""
-    return clean_observations(read_observations(spark, folder))
+    """The clean observation table derived from the raw observations in ``folder``."""
+    from pluvio.plans.cleaning import write_clean_table
+
+    source = table_path(folder, "observations")
+    path = f"{checkpoint_dir(spark)}/pluvio/clean_tables/{fingerprint(spark, source)}"
+    if not _complete(spark, path):
+        write_clean_table(read_observations(spark, folder), path)
+    return spark.read.parquet(path)
