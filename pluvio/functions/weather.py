@@ -68,10 +68,36 @@ def wind_band(kmh="wind_speed_kmh") -> Column:
 
 
 def round_half_up(c, places: int) -> Column:
-    """Round half up to ``places`` decimals (Spark's ``round`` is HALF_UP)."""
+    """Round half up to ``places`` decimals (Spark's ``round`` is HALF_UP on the
+    value's shortest decimal form)."""
     return F.round(_col(c), places)
 
 
+# Decimal type for exact sums of measures: 18 integer digits, 10 fractional.
+EXACT = "decimal(28,10)"
+
+
+def exact_mean(c, places: int) -> Column:
+    """Mean rounded half up to ``places``, summed in decimal.
+
+    A decimal sum is exact and independent of summation order, so a mean that
+    lies exactly on a rounding tie (24.135) rounds up however the rows were
+    partitioned, where a double sum may land just below the tie.
+    """
+    return F.round(F.avg(_col(c).cast(EXACT)), places).cast("double")
+
+
+def exact_sum(c, places: int) -> Column:
+    """Sum rounded half up to ``places``, summed in decimal."""
+    return F.round(F.sum(_col(c).cast(EXACT)), places).cast("double")
+
+
+def exact_ratio(numerator, denominator, places: int, scale: int = 1) -> Column:
+    """scale * numerator / denominator for integer counts, rounded half up exactly."""
+    num = (_col(numerator) * scale).cast("decimal(38,0)")
+    return F.round(num / _col(denominator).cast("decimal(38,0)"), places).cast("double")
+
+
 def forecast_level(mm) -> Column:
     """Class of a forecast, on the value already rounded to 2 places."""
     v = _col(mm)

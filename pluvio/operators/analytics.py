@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.weather import (
+    EXACT,
+    exact_mean,
+    exact_ratio,
+    exact_sum,
     month_key,
     rain_level,
     rainy_months_condition,
@@ -29,7 +33,7 @@ def location_stats(df: DataFrame, key: str = "location", value: str = "rainfall_
     v = F.col(value)
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_obs"),
-        round_half_up(F.avg(v), 2).alias("avg_rain"),
+        exact_mean(v, 2).alias("avg_rain"),
         round_half_up(F.min(v), 2).alias("min_rain"),
         round_half_up(F.max(v), 2).alias("max_rain"),
         round_half_up(F.stddev_samp(v), 2).alias("std_rain"),
@@ -41,20 +45,23 @@ def location_totals(df: DataFrame, key: str = "location", value: str = "rainfall
     """Per location: mean and total rainfall, wettest total first."""
     v = F.col(value)
     totals = df.groupBy(key).agg(
-        round_half_up(F.avg(v), 2).alias("avg_rainfall"),
-        round_half_up(F.sum(v), 2).alias("total_rainfall"),
+        exact_mean(v, 2).alias("avg_rainfall"),
+        exact_sum(v, 2).alias("total_rainfall"),
     )
     return totals.orderBy(F.desc("total_rainfall"), F.asc(key))
 
 
 def yearly_location_rank(df: DataFrame, key: str = "location", value: str = "rainfall_mm") -> DataFrame:
     """Locations ranked within each year by unrounded mean rainfall, ties sharing a rank."""
-    means = df.groupBy(F.year("date").alias("year"), key).agg(F.avg(value).alias("_mean"))
+    # Ranked on the decimal mean, so equal means tie exactly.
+    means = df.groupBy(F.year("date").alias("year"), key).agg(
+        F.avg(F.col(value).cast(EXACT)).alias("_mean"), exact_mean(value, 2).alias("avg_rainfall")
+    )
     w = Window.partitionBy("year").orderBy(F.desc("_mean"))
     ranked = means.select(
         "year",
         key,
-        round_half_up("_mean", 2).alias("avg_rainfall"),
+        "avg_rainfall",
         F.rank().over(w).cast("int").alias("rainfall_rank"),
     )
     return ranked.orderBy("year", "rainfall_rank", key)
@@ -62,8 +69,11 @@ def yearly_location_rank(df: DataFrame, key: str = "location", value: str = "rai
 
 def monthly_location_rank(df: DataFrame, key: str = "location", value: str = "rainfall_mm") -> DataFrame:
     """Locations ranked within each month of the span by mean rainfall, wettest first."""
-    means = df.groupBy(year_month("date").alias("year_month"), key).agg(F.avg(value).alias("avg_rainfall"))
-    w = Window.partitionBy("year_month").orderBy(F.desc("avg_rainfall"))
+    # Ranked on the decimal mean, so equal means tie exactly.
+    means = df.groupBy(year_month("date").alias("year_month"), key).agg(
+        F.avg(value).alias("avg_rainfall"), F.avg(F.col(value).cast(EXACT)).alias("_mean")
+    )
+    w = Window.partitionBy("year_month").orderBy(F.desc("_mean"))
     ranked = means.select("year_month", key, "avg_rainfall", F.rank().over(w).cast("int").alias("rainfall_rank"))
     return ranked.orderBy("year_month", "rainfall_rank", key)
 
@@ -72,7 +82,7 @@ def season_stats(df: DataFrame, value: str = "rainfall_mm") -> DataFrame:
     """Per season: readings and mean rainfall."""
     return df.groupBy("season").agg(
         F.count(F.lit(1)).alias("count"),
-        round_half_up(F.avg(value), 2).alias("avg_rain"),
+        exact_mean(value, 2).alias("avg_rain"),
     )
 
 
@@ -80,7 +90,7 @@ def rain_level_stats(df: DataFrame, value: str = "rainfall_mm") -> DataFrame:
     """Per observed rain level: readings (not distinct days) and mean rainfall."""
     stats = df.groupBy(rain_level(value).alias("rain_level")).agg(
         F.count(F.lit(1)).alias("total_days"),
-        round_half_up(F.avg(value), 2).alias("avg_rainfall"),
+        exact_mean(value, 2).alias("avg_rainfall"),
     )
     return stats.orderBy(F.desc("avg_rainfall"), "rain_level")
 
@@ -91,21 +101,24 @@ def location_vs_global(df: DataFrame, key: str = "location", value: str = "rainf
     The global mean is a one-row aggregate, so the cross join broadcasts a
     single row.
     """
-    per_location = df.groupBy(key).agg(F.avg(value).alias("_loc"))
-    overall = df.agg(F.avg(value).alias("_all"))
+    per_location = df.groupBy(key).agg(F.avg(F.col(value).cast(EXACT)).alias("_loc"))
+    overall = df.agg(F.avg(F.col(value).cast(EXACT)).alias("_all"))
     joined = per_location.crossJoin(F.broadcast(overall))
     out = joined.select(
         key,
-        round_half_up("_loc", 2).alias("location_avg"),
-        round_half_up("_all", 2).alias("global_avg"),
-        round_half_up(F.col("_loc") - F.col("_all"), 2).alias("deviation"),
+        F.round("_loc", 2).cast("double").alias("location_avg"),
+        F.round("_all", 2).cast("double").alias("global_avg"),
+        F.round(F.col("_loc") - F.col("_all"), 2).cast("double").alias("deviation"),
     )
     return out.orderBy(F.desc("deviation"), key)
 
 
 def location_moments(df: DataFrame, key: str = "location", value: str = "rainfall_mm") -> DataFrame:
-    """Per location: mean and sample deviation of ``value`` (one small row per location)."""
-    return df.groupBy(key).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_std"))
+    """Per location: mean and sample deviation of ``value`` (one small row per
+    location), and the mean rounded exactly for reports."""
+    return df.groupBy(key).agg(
+        F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_std"), exact_mean(value, 2).alias("_mean_2")
+    )
 
 
 def flag_anomalies(df: DataFrame, key: str = "location", value: str = "rainfall_mm", k: float = 2.0) -> DataFrame:
@@ -124,7 +137,7 @@ def rainfall_anomalies(df: DataFrame, key: str = "location", value: str = "rainf
         "date",
         key,
         value,
-        round_half_up("_mean", 2).alias("avg_rain"),
+        F.col("_mean_2").alias("avg_rain"),
         round_half_up("_std", 2).alias("std_rain"),
     )
     return out.orderBy(F.desc(value), "date", key)
@@ -145,10 +158,11 @@ def location_season_stats(df: DataFrame, key: str = "location", value: str = "ra
     v = F.col(value)
     stats = df.groupBy(key, "season").agg(
         F.count(F.lit(1)).alias("n_obs"),
-        round_half_up(F.avg(v), 2).alias("avg_rain"),
-        round_half_up(F.sum(v), 2).alias("total_rain"),
-        round_half_up(F.avg(F.when(v > 0, 1.0).otherwise(0.0)), 4).alias("rainy_share"),
+        exact_mean(v, 2).alias("avg_rain"),
+        exact_sum(v, 2).alias("total_rain"),
+        F.count_if(v > 0).alias("_rainy"),
     )
+    stats = stats.withColumn("rainy_share", exact_ratio("_rainy", "n_obs", 4)).drop("_rainy")
     return stats.orderBy(key, "season")
 
 
@@ -214,7 +228,7 @@ def location_share(df: DataFrame, key: str = "location") -> DataFrame:
     counts = clean.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     total = counts.agg(F.sum("count").alias("_total"))
     out = counts.crossJoin(F.broadcast(total))
-    out = out.select(key, "count", round_half_up(F.col("count") * 100.0 / F.col("_total"), 1).alias("pct"))
+    out = out.select(key, "count", exact_ratio("count", "_total", 1, scale=100).alias("pct"))
     return out.orderBy(F.desc("count"), key)
 
 
@@ -228,7 +242,7 @@ def wind_band_share(df: DataFrame, value: str = "wind_speed_kmh") -> DataFrame:
     counts = df.select(wind_band(value).alias("wind_band")).where("wind_band IS NOT NULL").groupBy("wind_band").count()
     joined = F.broadcast(bands).join(counts, "wind_band", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
     total = F.sum("count").over(Window.partitionBy())
-    pct = F.when(total > 0, round_half_up(F.col("count") * 100.0 / total, 1)).otherwise(F.lit(0.0))
+    pct = F.when(total > 0, exact_ratio(F.col("count"), total, 1, scale=100)).otherwise(F.lit(0.0))
     out = joined.select("wind_band", "count", pct.alias("pct"), "_order")
     return out.orderBy(F.desc("count"), "_order").drop("_order")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from pluvio.functions.weather import exact_ratio
 from pluvio.schema import MEASURES
 
 PROFILE_COLUMNS = MEASURES + ("month",)
@@ -44,7 +45,7 @@ def missing_report(df: DataFrame) -> DataFrame:
     return long.where(F.col("missing_count") > 0).select(
         "column_name",
         F.col("missing_count").cast("long").alias("missing_count"),
-        F.round(F.col("missing_count") * 100.0 / F.col("_rows"), 2).alias("missing_pct"),
+        exact_ratio("missing_count", "_rows", 2, scale=100).alias("missing_pct"),
     )
 
 

@@ -1,39 +1,10 @@
 -- Clean observation table: typed, normalised, complete, in range, distinct.
-WITH conv AS (
-  SELECT
-    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-         THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
-    nullif(array_to_string(list_transform(string_split(trim(location, ' '), ' '),
-           lambda w: upper(w[1]) || lower(w[2:])), ' '), '') AS location,
-    CASE WHEN regexp_full_match(regexp_replace(rainfall_mm, '^\s+|\s+$', '', 'g'),
-              '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-          AND isfinite(CAST(regexp_replace(rainfall_mm, '^\s+|\s+$', '', 'g') AS DOUBLE))
-         THEN CAST(regexp_replace(rainfall_mm, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS rainfall_mm,
-    CASE WHEN regexp_full_match(regexp_replace(temperature_c, '^\s+|\s+$', '', 'g'),
-              '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-          AND isfinite(CAST(regexp_replace(temperature_c, '^\s+|\s+$', '', 'g') AS DOUBLE))
-         THEN CAST(regexp_replace(temperature_c, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS temperature_c,
-    CASE WHEN regexp_full_match(regexp_replace(humidity_pct, '^\s+|\s+$', '', 'g'),
-              '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-          AND isfinite(CAST(regexp_replace(humidity_pct, '^\s+|\s+$', '', 'g') AS DOUBLE))
-         THEN CAST(regexp_replace(humidity_pct, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS humidity_pct,
-    CASE WHEN regexp_full_match(regexp_replace(wind_speed_kmh, '^\s+|\s+$', '', 'g'),
-              '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-          AND isfinite(CAST(regexp_replace(wind_speed_kmh, '^\s+|\s+$', '', 'g') AS DOUBLE))
-         THEN CAST(regexp_replace(wind_speed_kmh, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS wind_speed_kmh,
-    CASE WHEN regexp_full_match(regexp_replace(pressure_hpa, '^\s+|\s+$', '', 'g'),
-              '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-          AND isfinite(CAST(regexp_replace(pressure_hpa, '^\s+|\s+$', '', 'g') AS DOUBLE))
-         THEN CAST(regexp_replace(pressure_hpa, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS pressure_hpa,
-    nullif(array_to_string(list_transform(string_split(trim(rain_category, ' '), ' '),
-           lambda w: upper(w[1]) || lower(w[2:])), ' '), '') AS rain_category
-  FROM observations
-)
+-- uses: typed
 SELECT DISTINCT date, location, rainfall_mm, temperature_c, humidity_pct, wind_speed_kmh,
        pressure_hpa, rain_category, CAST(month(date) AS INTEGER) AS month,
        CASE WHEN month(date) IN (3, 4, 5) THEN 'spring' WHEN month(date) IN (6, 7, 8) THEN 'summer'
             WHEN month(date) IN (9, 10, 11) THEN 'autumn' ELSE 'winter' END AS season
-FROM conv
+FROM typed
 WHERE date IS NOT NULL AND location IS NOT NULL AND rainfall_mm IS NOT NULL
   AND temperature_c IS NOT NULL AND humidity_pct IS NOT NULL AND wind_speed_kmh IS NOT NULL
   AND pressure_hpa IS NOT NULL AND rain_category IS NOT NULL
