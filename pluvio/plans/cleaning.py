@@ -53,8 +53,12 @@ def write_clean_table(raw: DataFrame, path: str) -> dict:
 
 
 def clean_observations_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleans the raw observations, writes the clean table and returns it as written."""
-    path = f"{work_dir(spark, 'clean_observations')}/clean"
+    """Cleans the raw observations, writes the clean table (replacing any earlier
+    one for the same raw files) and returns it as written; later analyses of
+    the same raw files read this table."""
+    from pluvio.plans.inputs import clean_table_path
+
+    path = clean_table_path(spark, folder)
     write_clean_table(read_observations(spark, folder), path)
     return spark.read.parquet(path)
 

@@ -39,12 +39,17 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def clean_table_path(spark: SparkSession, folder: str) -> str:
+    """Where the clean table of the raw observations in ``folder`` is written."""
+    source = table_path(folder, "observations")
+    return f"{checkpoint_dir(spark)}/pluvio/clean_tables/{fingerprint(spark, source)}"
+
+
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean observation table derived from the raw observations in ``folder``."""
     from pluvio.plans.cleaning import write_clean_table
 
-    source = table_path(folder, "observations")
-    path = f"{checkpoint_dir(spark)}/pluvio/clean_tables/{fingerprint(spark, source)}"
+    path = clean_table_path(spark, folder)
     if not _complete(spark, path):
         write_clean_table(read_observations(spark, folder), path)
     return spark.read.parquet(path)
