@@ -42,8 +42,9 @@ def index_category(col: str, handle_invalid: str = "keep", out: str | None = Non
 def one_hot(col: str, handle_invalid: str = "error", out: str | None = None) -> OneHotEncoder:
     """Sparse one-hot block with the last slot dropped.
 
-    After an indexer that keeps unseen values (``keep``), k categories give k
-    slots and an unseen value is all zeros; otherwise k - 1 slots.
+    After an indexer that keeps unseen values (its index k is an extra,
+    last category), k known categories give k slots and an unseen value is
+    all zeros; after an indexer that rejects them, k - 1 slots.
     """
     return OneHotEncoder(inputCols=[col], outputCols=[out or f"{col}_vec"], dropLast=True, handleInvalid=handle_invalid)
 
@@ -89,8 +90,8 @@ def scaled_numeric_feature_stages(out: str = "features") -> list:
     return [
         index_category("location", "keep"),
         index_category("season", "keep"),
-        one_hot("location_idx", "keep"),
-        one_hot("season_idx", "keep"),
+        one_hot("location_idx"),
+        one_hot("season_idx"),
         assemble_features(list(PREDICTORS), "_numeric"),
         standard_scale("_numeric", "_numeric_scaled"),
         assemble_features(["location_idx_vec", "season_idx_vec", "_numeric_scaled"], out),
@@ -104,7 +105,7 @@ def calendar_feature_stages(out: str = "features") -> list:
     """
     return [
         index_category("location", "keep"),
-        one_hot("location_idx", "keep"),
+        one_hot("location_idx"),
         assemble_features([*CALENDAR_NUMERIC, "location_idx_vec"], "_raw_features"),
         standard_scale("_raw_features", out),
     ]

@@ -55,6 +55,8 @@ def trailing_window_chunks(df: DataFrame, lookback: int, chunk_rows: int) -> Dat
     copies the last ``lookback`` rows of each chunk into the next one as context
     (``_context`` true), so a trailing frame of ``lookback`` rows can be computed
     inside each chunk. Adds ``_chunk``."""
+    if chunk_rows < lookback:
+        raise ValueError("a chunk must hold at least the look-back rows")
     chunk = F.floor(F.col(POSITION) / chunk_rows)
     own = df.withColumns({"_chunk": chunk, "_context": F.lit(False)})
     tail = (

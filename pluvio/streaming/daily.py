@@ -4,7 +4,7 @@ A reading is on time when it arrives before midnight (UTC) starting the eighth
 day after its date; late readings go to a side output. On-time readings are
 cleaned, and each (location, day) keeps its distinct clean readings in the
 checkpointed state, which also de-duplicates them. The watermark follows
-``received_at`` (the arrival order), so a day closes once arrivals pass its
+``received_at`` (the arrival order) of valid readings, so a day closes once arrivals pass its
 deadline: the summary is emitted once and the state dropped. Dates written in
 the future do not move the watermark.
 """
