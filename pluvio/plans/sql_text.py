@@ -34,7 +34,7 @@ def _body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("-- uses:"))
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The complete SQL statement for ``name``."""
     text = sql_file(name)
     needed: list[str] = []
