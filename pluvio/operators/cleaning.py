@@ -147,7 +147,12 @@ def clean_audit_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_observations(raw: DataFrame) -> DataFrame:
+def number_rows(raw: DataFrame) -> DataFrame:
+    """Adds ``_row_id``, a scan position: stable across recomputation of the scan."""
+    return raw.withColumn("_row_id", F.monotonically_increasing_id())
+
+
+def rejected_observations(raw: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """Every raw row that does not reach the clean table as itself, with the
     first reason: missing, out_of_range or duplicate.
 
@@ -156,10 +161,11 @@ def rejected_observations(raw: DataFrame) -> DataFrame:
     numbering see the same values). The keepers come from an aggregation (map-side combined, so a
     huge group of copies costs one row per task), and the other rows find theirs
     through an equi-join on the clean values, which adaptive execution splits
-    when one group is hot.
+    when one group is hot. ``judged`` may pass the judged rows (numbered with
+    ``number_rows`` before judging) when the caller keeps them materialised.
     """
-    numbered = raw.withColumn("_row_id", F.monotonically_increasing_id())
-    judged = judge_observations(numbered, extra=["_row_id"])
+    if judged is None:
+        judged = judge_observations(number_rows(raw), extra=["_row_id"])
     raw_cols = [c for c in RAW_COLUMNS if c in raw.columns]
     rejected = judged.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
     clean = judged.where(F.col("reason").isNull())

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.storagelevel import StorageLevel
+
 from pluvio.operators.cleaning import (
     MISSING,
+    number_rows,
     OUT_OF_RANGE,
     clean_audit_counts,
     judge_observations,
@@ -69,8 +72,17 @@ def cleaning_audit_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_quarantine(raw: DataFrame, path: str) -> None:
-    """Writes every rejected raw row with its reason to ``path``, apart from the clean table."""
-    rejected_observations(raw).write.mode("overwrite").parquet(path)
+    """Writes every rejected raw row with its reason to ``path``, apart from the clean table.
+
+    The judged rows feed three branches (incomplete and out-of-range rows, the
+    keepers, the repeats), so they are kept (memory, spilling to disk) for the
+    write instead of parsing the text three times.
+    """
+    judged = judge_observations(number_rows(raw), extra=["_row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected_observations(raw, judged).write.mode("overwrite").parquet(path)
+    finally:
+        judged.unpersist()
 
 
 def rejected_observations_query(spark: SparkSession, folder: str) -> DataFrame:
