@@ -2,8 +2,10 @@
 
 A reading is on time when it arrives before midnight (UTC) starting the eighth
 day after its date; late readings go to a side output. On-time readings are
-cleaned, and each (location, day) keeps its distinct clean readings in the
-checkpointed state, which also de-duplicates them. The watermark follows
+cleaned and de-duplicated on their clean values (state keyed by the whole
+clean row, so it spreads over all partitions however busy one day is); each
+(location, day) then keeps only running counts, sums and extremes in the
+checkpointed state. The watermark follows
 ``received_at`` (the arrival order) of valid readings, so a day closes once arrivals pass its
 deadline: the summary is emitted once and the state dropped. Dates written in
 the future do not move the watermark.
@@ -42,8 +44,10 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
-# Distinct clean readings of one (location, day), kept until the day closes.
-STATE_SCHEMA = "rows array<string>, rain array<double>, temp array<double>, humidity array<double>"
+# Running figures of one (location, day), kept until the day closes.
+STATE_SCHEMA = (
+    "readings long, rain_sum double, rain_max double, temp_min double, temp_max double, humidity_sum double"
+)
 
 
 def on_time_condition(lateness_days: int = LATENESS_DAYS):
@@ -54,37 +58,39 @@ def on_time_condition(lateness_days: int = LATENESS_DAYS):
 def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     location, day = key
     if state.hasTimedOut:
-        rows, rain, temp, hum = state.get
+        n, rain_sum, rain_max, temp_min, temp_max, hum_sum = state.get
         state.remove()
         yield pd.DataFrame(
             {
                 "location": [location],
                 "date": [day],
-                "readings": [len(rows)],
-                "mean_rain": [sum(rain) / len(rain)],
-                "max_rain": [max(rain)],
-                "min_temp": [min(temp)],
-                "max_temp": [max(temp)],
-                "mean_humidity": [sum(hum) / len(hum)],
+                "readings": [n],
+                "mean_rain": [rain_sum / n],
+                "max_rain": [rain_max],
+                "min_temp": [temp_min],
+                "max_temp": [temp_max],
+                "mean_humidity": [hum_sum / n],
             }
         )
         return
     if state.exists:
-        rows, rain, temp, hum = (list(v) for v in state.get)
+        n, rain_sum, rain_max, temp_min, temp_max, hum_sum = state.get
     else:
-        rows, rain, temp, hum = [], [], [], []
-    seen = set(rows)
+        n, rain_sum, rain_max, temp_min, temp_max, hum_sum = 0, 0.0, float("-inf"), float("inf"), float("-inf"), 0.0
     for pdf in batches:
-        for row_key, r, t, h in zip(pdf["_row"], pdf["clean_rainfall_mm"], pdf["clean_temperature_c"], pdf["clean_humidity_pct"]):
-            if row_key not in seen:
-                seen.add(row_key)
-                rows.append(row_key)
-                rain.append(float(r))
-                temp.append(float(t))
-                hum.append(float(h))
-    state.update((rows, rain, temp, hum))
+        if len(pdf) == 0:
+            continue
+        rain, temp, hum = pdf["clean_rainfall_mm"], pdf["clean_temperature_c"], pdf["clean_humidity_pct"]
+        n += len(pdf)
+        rain_sum += float(rain.sum())
+        rain_max = max(rain_max, float(rain.max()))
+        temp_min = min(temp_min, float(temp.min()))
+        temp_max = max(temp_max, float(temp.max()))
+        hum_sum += float(hum.sum())
+    state.update((n, rain_sum, rain_max, temp_min, temp_max, hum_sum))
     deadline = pd.Timestamp(day).value // 1_000_000 + (LATENESS_DAYS + 1) * DAY_MS
     state.setTimeoutTimestamp(int(deadline))
+    yield from ()
 
 
 def daily_summary_stream(raw_stream: DataFrame, lateness_days: int = LATENESS_DAYS):
@@ -93,11 +99,11 @@ def daily_summary_stream(raw_stream: DataFrame, lateness_days: int = LATENESS_DA
     has_date = F.col("clean_date").isNotNull()
     late = judged.where(has_date & ~on_time_condition(lateness_days)).select(*RAW_COLUMNS)
     on_time = judged.where(has_date & on_time_condition(lateness_days) & F.col("reason").isNull())
-    keyed = on_time.select(
+    distinct = on_time.dropDuplicates([f"clean_{c}" for c in CLEAN_KEY])
+    keyed = distinct.select(
         F.col("clean_location").alias("location"),
         F.col("clean_date").alias("date"),
         "received_at",
-        F.to_json(F.struct(*[F.col(f"clean_{c}") for c in CLEAN_KEY])).alias("_row"),
         "clean_rainfall_mm", "clean_temperature_c", "clean_humidity_pct",
     )
     summaries = keyed.groupBy("location", "date").applyInPandasWithState(
