@@ -18,6 +18,7 @@ def raw_rows(spark, rows):
     return spark.createDataFrame([(*r, T0) for r in rows], RAW_SCHEMA)
 
 
+# Made-up readings for the tests; variants below corrupt or pad single fields.
 GOOD = ("2021-03-04", "Hanoi", "5.0", "25.0", "80.0", "10.0", "1010.0", "light")
 
 
