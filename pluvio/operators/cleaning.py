@@ -215,3 +215,25 @@ def strict_numeric_cast(df: DataFrame, cols=MEASURES) -> DataFrame:
             updates[c] = F.when(F.col(c).rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.col(c).cast("double"))
     return df.withColumns(updates) if updates else df
 
+
+
+def rejection_summary(raw: DataFrame) -> DataFrame:
+    """Per location (as cleaned; null when it does not convert) and reason: raw rows
+    that cleaning rejects, to point at gauges or observers that send bad data.
+
+    Counted without picking keepers: a group of equal clean rows of n raw rows
+    adds n - 1 duplicates, so one aggregation over the judged rows suffices.
+    """
+    judged = judge_observations(raw)
+    ok = F.col("reason").isNull()
+    groups = judged.groupBy(
+        "reason", F.col("clean_location").alias("location"),
+        *[F.when(ok, F.col(f"clean_{c}")).alias(f"_k_{c}") for c in CLEAN_KEY if c != "location"],
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    counted = groups.select(
+        "location",
+        F.coalesce("reason", F.lit(DUPLICATE)).alias("reason"),
+        F.when(F.col("reason").isNull(), F.col("_n") - 1).otherwise(F.col("_n")).alias("_n"),
+    )
+    summary = counted.groupBy("location", "reason").agg(F.sum("_n").cast("long").alias("rows"))
+    return summary.where(F.col("rows") > 0)

@@ -14,6 +14,7 @@ from pluvio.operators.cleaning import (
     clean_audit_counts,
     judge_observations,
     rejected_observations,
+    rejection_summary,
 )
 from pluvio.functions.weather import season
 from pluvio.schema import CLEAN_KEY
@@ -90,3 +91,8 @@ def rejected_observations_query(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_dir(spark, 'rejected_observations')}/quarantine"
     write_quarantine(read_observations(spark, folder), path)
     return spark.read.parquet(path)
+
+
+def rejection_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw rows per cleaned location and reason."""
+    return rejection_summary(read_observations(spark, folder))
