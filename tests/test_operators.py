@@ -131,3 +131,32 @@ def test_approximate_quantiles_within_rank_rule(spark, small_dir):
         target = -(-int(p * n * 1_000_000) // 1_000_000)
         ranks = [i + 1 for i, v in enumerate(values) if v == got]
         assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.0001 * n)
+
+
+def _rank_ok(values, got, p, tol):
+    n = len(values)
+    target = max(1, -(-int(round(p * n * 1_000_000)) // 1_000_000))
+    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= tol
+
+
+def test_grouped_and_profile_quantiles_rank_rule(spark, small_dir):
+    from pluvio.plans.inputs import clean_table
+
+    clean = clean_table(spark, small_dir)
+    by_loc = {}
+    for r in clean.select("location", "rainfall_mm").collect():
+        by_loc.setdefault(r[0], []).append(r[1])
+    for row in P.grouped_quantiles(clean).collect():
+        values = sorted(by_loc[row["location"]])
+        assert row["n_obs"] == len(values)
+        tol = max(1, 0.001 * len(values))
+        for p, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            assert _rank_ok(values, row[name], p, tol), (row["location"], name)
+    profile = {r["column_name"]: r for r in P.approx_numeric_profile(clean).collect()}
+    for col in ("rainfall_mm", "pressure_hpa", "month"):
+        values = sorted(float(r[0]) for r in clean.select(col).collect())
+        row = profile[col]
+        assert row["n"] == len(values)
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            assert _rank_ok(values, row[name], p, max(1, 0.001 * len(values))), (col, name)
