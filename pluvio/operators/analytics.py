@@ -316,3 +316,18 @@ def year_over_year_rainfall(df: DataFrame, key: str = "location", value: str = "
     change = F.col("total_rain") - F.col("prev_total")
     pct = F.when(F.col("prev_total") != 0, F.lit(100.0) * change / F.col("prev_total"))
     return joined.select(key, "year", "total_rain", "prev_total", change.alias("change"), pct.alias("pct_change"))
+
+
+def sort_rows(df: DataFrame, *keys) -> DataFrame:
+    """Global sort: a single key descending, or several keys ascending.
+
+    A global sort range-partitions on the keys, so it spreads over all tasks.
+    """
+    if len(keys) == 1:
+        return df.orderBy(F.desc(keys[0]) if isinstance(keys[0], str) else keys[0])
+    return df.orderBy(*keys)
+
+
+def preview(df: DataFrame, n: int = 10, order_by=()) -> DataFrame:
+    """The first n rows; with ``order_by`` a top-n, planned as a per-task top-k."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

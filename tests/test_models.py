@@ -97,3 +97,14 @@ def test_least_squares_seeds_beat_mean(spark, small_dir):
     rows = modeling.least_squares_seed_check(spark, small_dir).collect()
     assert [r["seed"] for r in rows] == [42, 142]
     assert all(r["r2"] > 0 for r in rows)
+
+
+def test_generic_linear_trainer_and_seed_stability(spark, small_dir):
+    clean = clean_table(spark, small_dir)
+    # Categories fitted on all rows first, as the first notebook does: a fitted
+    # pipeline is a transformer and serves as a stage.
+    stages = [FT.fit_features(FT.base_feature_stages(), clean)]
+    report = M.seed_stability(clean, lambda df, seed: M.train_linear(df, stages, seed=seed)[2])
+    rows = report.collect()
+    assert [r["seed"] for r in rows] == [42, 142]
+    assert all(r["r2"] > 0 and r["n_train"] + r["n_test"] == clean.count() for r in rows)
