@@ -41,10 +41,13 @@ def spread_scan(raw: DataFrame) -> DataFrame:
     they are; streams are left alone."""
     if raw.isStreaming:
         return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
+    try:
+        cores = raw.sparkSession.sparkContext.defaultParallelism
+        splits = raw.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) leave the plan as it is.
+        return raw
+    return raw.repartition(cores) if splits < cores else raw
 
 
 def typed_once(raw: DataFrame, keep=(), prefix: str = "") -> DataFrame:
