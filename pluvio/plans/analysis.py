@@ -133,3 +133,8 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     from pluvio.sources.tables import read_observations
 
     return TS.late_arrivals_report(read_observations(spark, folder))
+
+
+def gauge_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-long or longer stretches without clean readings, per location."""
+    return TS.reporting_gaps(clean_table(spark, folder), min_days=7)
