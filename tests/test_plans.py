@@ -41,7 +41,7 @@ def test_moving_average_has_no_single_partition_window(spark, small_dir):
     parts = plan.split("Exchange SinglePartition")[1:]
     assert parts
     for rest in parts:
-        assert rest.index("HashAggregate(keys=[_pid") < rest.index("FileScan")
+        assert rest.splitlines()[1].strip(" :+-").startswith("HashAggregate(keys=[_pid")
     assert "hashpartitioning(_chunk" in plan
 
 
