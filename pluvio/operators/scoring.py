@@ -117,12 +117,12 @@ def params_backtest(clean: DataFrame, params: DataFrame, label: str = "rainfall_
     becomes one prediction column, and one aggregate computes every version's
     sums, so the observations are scanned once whatever the number of versions.
     """
-    rows = valid_params(params).collect()
+    rows = valid_params(params).limit(MAX_BROADCAST_PARAMS + 1).collect()
     if len(rows) > MAX_BROADCAST_PARAMS:
         raise ValueError("too many parameter rows to score in one pass")
     feats = observation_features()
     preds = {}
-    for i, row in enumerate(sorted(rows, key=lambda r: r["model_version"])):
+    for row in sorted(rows, key=lambda r: r["model_version"]):
         preds[row["model_version"]] = linear_score(
             feats, row["coefficients"], row["scaler_mean"], row["scaler_std"], row["intercept"]
         )
