@@ -18,12 +18,13 @@ from pluvio.operators.cleaning import (
 )
 from pluvio.functions.weather import season
 from pluvio.schema import CLEAN_KEY
-from pluvio.session import work_dir
+from pluvio.session import work_dir, write_mode
 from pluvio.sources.tables import read_observations
 
 
-def write_clean_table(raw: DataFrame, path: str) -> dict:
-    """Cleans ``raw`` and writes the clean table to ``path`` (replacing it) in one job.
+def write_clean_table(raw: DataFrame, path: str, replace: bool = False) -> dict:
+    """Cleans ``raw`` and writes the clean table to ``path`` in one job (replacing
+    an earlier table there only with ``replace``).
 
     Returns the audit counts, gathered while writing through observed metrics,
     so the audit costs no extra scan.
@@ -44,7 +45,7 @@ def write_clean_table(raw: DataFrame, path: str) -> dict:
         .observe(after, F.count(F.lit(1)).alias("rows_out"))
         .withColumns({"month": F.month("date"), "season": season(F.month("date"))})
     )
-    clean.write.mode("overwrite").parquet(path)
+    clean.write.mode(write_mode(replace)).parquet(path)
     steps, out = before.get, after.get
     kept = steps["rows_in"] - steps["removed_missing"] - steps["removed_out_of_range"]
     return {
@@ -57,12 +58,12 @@ def write_clean_table(raw: DataFrame, path: str) -> dict:
 
 
 def clean_observations_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleans the raw observations, writes the clean table (replacing any earlier
-    one for the same raw files) and returns it as written; later analyses of
-    the same raw files read this table."""
-    from pluvio.plans.inputs import clean_table_path
+    """Cleans the raw observations and writes the clean table as a new version
+    for these raw files; returns it as written. Later analyses of the same raw
+    files read the newest complete version."""
+    from pluvio.plans.inputs import new_clean_version
 
-    path = clean_table_path(spark, folder)
+    path = new_clean_version(spark, folder)
     write_clean_table(read_observations(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -72,8 +73,9 @@ def cleaning_audit_query(spark: SparkSession, folder: str) -> DataFrame:
     return clean_audit_counts(read_observations(spark, folder))
 
 
-def write_quarantine(raw: DataFrame, path: str) -> None:
-    """Writes every rejected raw row with its reason to ``path``, apart from the clean table.
+def write_quarantine(raw: DataFrame, path: str, replace: bool = False) -> None:
+    """Writes every rejected raw row with its reason to ``path``, apart from the
+    clean table (replacing an earlier quarantine there only with ``replace``).
 
     The judged rows feed three branches (incomplete and out-of-range rows, the
     keepers, the repeats), so they are kept (memory, spilling to disk) for the
@@ -81,7 +83,7 @@ def write_quarantine(raw: DataFrame, path: str) -> None:
     """
     judged = judge_observations(number_rows(raw), extra=["_row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected_observations(raw, judged).write.mode("overwrite").parquet(path)
+        rejected_observations(raw, judged).write.mode(write_mode(replace)).parquet(path)
     finally:
         judged.unpersist()
 

@@ -3,13 +3,16 @@
 Analyses read the clean table, as the cleaning job writes it: the first plan
 that needs it cleans the raw observations once and writes the result under the
 session's shared checkpoint folder, keyed by a fingerprint of the raw files
-(path, sizes, modification times); later plans read that table. A changed raw
-table has a new fingerprint, so it is cleaned again.
+(path, sizes, modification times), as a new version folder beside any earlier
+ones (nothing is overwritten); later plans read the newest complete version. A
+changed raw table has a new fingerprint, so it is cleaned again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,17 +42,37 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def clean_table_path(spark: SparkSession, folder: str) -> str:
-    """Where the clean table of the raw observations in ``folder`` is written."""
+def clean_versions_path(spark: SparkSession, folder: str) -> str:
+    """Folder holding the versions of the clean table of the raw observations in ``folder``."""
     source = table_path(folder, "observations")
     return f"{checkpoint_dir(spark)}/pluvio/clean_tables/{fingerprint(spark, source)}"
 
 
+def new_clean_version(spark: SparkSession, folder: str) -> str:
+    """A fresh path for a new version of the clean table (never an existing one)."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{clean_versions_path(spark, folder)}/v{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_clean_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version of the clean table, if any."""
+    base = clean_versions_path(spark, folder)
+    fs, hpath = _hadoop_fs(spark, base)
+    if not fs.exists(hpath):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
+    for name in names:
+        if _complete(spark, f"{base}/{name}"):
+            return f"{base}/{name}"
+    return None
+
+
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean observation table derived from the raw observations in ``folder``."""
     from pluvio.plans.cleaning import write_clean_table
 
-    path = clean_table_path(spark, folder)
-    if not _complete(spark, path):
+    path = latest_clean_version(spark, folder)
+    if path is None:
+        path = new_clean_version(spark, folder)
         write_clean_table(read_observations(spark, folder), path)
     return spark.read.parquet(path)

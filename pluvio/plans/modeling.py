@@ -110,9 +110,11 @@ def fit_elastic_net(clean: DataFrame) -> PipelineModel:
     return M.fit_pipeline(FT.scaled_numeric_feature_stages() + [M.elastic_net()], clean)
 
 
-def save_pipeline(model: PipelineModel, path: str) -> None:
-    """Saves a fitted pipeline, replacing any earlier one at ``path``."""
-    model.write().overwrite().save(path)
+def save_pipeline(model: PipelineModel, path: str, replace: bool = False) -> None:
+    """Saves a fitted pipeline to ``path``; with ``replace`` an earlier one there is
+    replaced, otherwise an existing path is an error."""
+    writer = model.write()
+    (writer.overwrite() if replace else writer).save(path)
 
 
 def load_pipeline(path: str) -> PipelineModel:

@@ -30,7 +30,7 @@ def forecast_answers(spark: SparkSession, folder: str) -> DataFrame:
 def batch_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Answers every forecast request, writes the answers table and returns it as written."""
     path = f"{work_dir(spark, 'batch_forecast')}/answers"
-    forecast_answers(spark, folder).write.mode("overwrite").parquet(path)
+    forecast_answers(spark, folder).write.parquet(path)
     return spark.read.parquet(path)
 
 

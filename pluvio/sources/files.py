@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pluvio.schema import MODEL_PARAMS_SCHEMA
+from pluvio.session import write_mode
 from pluvio.sources.tables import read_raw_csv
 
 __all__ = ["read_raw_csv", "write_csv", "write_json_row", "read_linear_params", "read_metrics"]
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Writes a UTF-8 CSV folder with a header, replacing any earlier one."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Writes a UTF-8 CSV folder with a header (replacing an earlier one only with ``replace``)."""
+    df.write.mode(write_mode(replace)).option("header", True).csv(path)
 
 
-def write_json_row(spark: SparkSession, values: dict, path: str) -> None:
-    """Writes one row of values as a JSON file folder, replacing any earlier one."""
-    spark.createDataFrame([values]).coalesce(1).write.mode("overwrite").json(path)
+def write_json_row(spark: SparkSession, values: dict, path: str, replace: bool = False) -> None:
+    """Writes one row of values as a JSON file folder (replacing an earlier one only with ``replace``)."""
+    spark.createDataFrame([values]).coalesce(1).write.mode(write_mode(replace)).json(path)
 
 
 LINEAR_PARAMS_SCHEMA = T.StructType([f for f in MODEL_PARAMS_SCHEMA.fields if f.name not in ("model_version", "trained_at")])

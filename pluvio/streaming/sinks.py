@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def _committed(df: DataFrame, folder: str) -> bool:
+    spark = df.sparkSession
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Writes one micro-batch to its own folder ``<path>/batch_id=<n>``.
 
-    A micro-batch replayed after a failure overwrites its own folder, so the
-    table under ``path`` holds every batch exactly once.
+    A micro-batch replayed after a failure has the same rows: when its folder
+    was already committed it is left as it is, and only a folder left
+    uncommitted by the failed attempt of this same batch is written again. So
+    the table under ``path`` holds every batch exactly once.
     """
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    folder = f"{path}/batch_id={batch_id}"
+    if _committed(df, folder):
+        return
+    df.write.mode("overwrite").parquet(folder)

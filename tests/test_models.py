@@ -82,7 +82,7 @@ def test_elastic_net_saves_and_reloads(spark, small_dir, tmp_path):
     model = modeling.fit_elastic_net(clean)
     path = str(tmp_path / "pipeline")
     modeling.save_pipeline(model, path)
-    modeling.save_pipeline(model, path)
+    modeling.save_pipeline(model, path, replace=True)
     again = modeling.load_pipeline(path)
     a = model.transform(clean).select("prediction").collect()
     b = again.transform(clean).select("prediction").collect()
