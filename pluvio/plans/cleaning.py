@@ -59,15 +59,23 @@ def write_clean_table(raw: DataFrame, path: str, replace: bool = False) -> dict:
 
 def clean_observations_query(spark: SparkSession, folder: str) -> DataFrame:
     """Cleans the raw observations and writes the clean table as a new version
-    for these raw files; returns it as written. Later analyses of the same raw
-    files read the newest complete version."""
+    for these raw files, with its step counts (rows in, removed per step, rows
+    out) as JSON beside it; returns the table as written. Later analyses of the
+    same raw files read the newest complete version."""
     from pluvio.plans.inputs import new_clean_version
+    from pluvio.sources.files import write_json_row
 
     path = new_clean_version(spark, folder)
-    write_clean_table(read_observations(spark, folder), path)
+    audit = write_clean_table(read_observations(spark, folder), path)
+    write_json_row(spark, audit, audit_path(path))
     return spark.read.parquet(path)
 
 
+def audit_path(clean_path: str) -> str:
+    """Where the step counts of a written clean table are kept, beside it."""
+    return f"{clean_path.rstrip('/')}_audit"
+
+
 def cleaning_audit_query(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows, rows removed by each step and rows kept, as one row."""
     return clean_audit_counts(read_observations(spark, folder))

@@ -60,7 +60,10 @@ def latest_clean_version(spark: SparkSession, folder: str) -> str | None:
     fs, hpath = _hadoop_fs(spark, base)
     if not fs.exists(hpath):
         return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and not s.getPath().getName().endswith("_audit")),
+        reverse=True,
+    )
     for name in names:
         if _complete(spark, f"{base}/{name}"):
             return f"{base}/{name}"

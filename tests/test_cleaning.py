@@ -80,3 +80,15 @@ def test_clean_schema(spark, small_dir):
     assert [f.dataType.simpleString() for f in clean.schema.fields] == [
         "date", "string", "double", "double", "double", "double", "double", "string", "int", "string"]
     assert clean.where(F.col("season").isNull()).count() == 0
+
+
+def test_clean_job_reports_its_step_counts(spark, small_dir):
+    from pluvio.plans import cleaning as plans
+    from pluvio.plans.inputs import latest_clean_version
+
+    table = plans.clean_observations_query(spark, small_dir)
+    path = latest_clean_version(spark, small_dir)
+    audit = spark.read.json(plans.audit_path(path)).first().asDict()
+    want = plans.cleaning_audit_query(spark, small_dir).first().asDict()
+    assert audit == want
+    assert table.count() == want["rows_out"]
