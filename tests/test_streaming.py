@@ -14,7 +14,6 @@ from pluvio.operators.analytics import daily_location_summary
 from pluvio.operators.cleaning import clean_observations
 from pluvio.operators.scoring import batch_forecast
 from pluvio.schema import CLEAN_COLUMNS, RAW_SCHEMA
-from pluvio.sources.tables import REQUEST_SCHEMA
 from pluvio.streaming import cleaning as clean_stream
 from pluvio.streaming import daily, forecasts, merge
 
