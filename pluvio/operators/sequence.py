@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.session import checkpoint_dir
@@ -21,12 +21,15 @@ POSITION = "_position"
 PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def with_global_position(df: DataFrame, order_cols: list, num_partitions: int | None = None) -> DataFrame:
+def with_global_position(df: DataFrame, order_cols: list, num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """Adds ``_position``: 0-based rank of each row in the total order ``order_cols``.
 
-    ``order_cols`` must order the rows totally, so that positions are repeatable.
-    The sorted table is checkpointed to the shared folder, so both passes read
-    the same partitions and a lost executor does not change positions.
+    Returns the positioned rows and their number. ``order_cols`` must order the
+    rows totally, so that positions are repeatable. The sorted table is
+    checkpointed to the shared folder, so every later read sees the same
+    partitions and a lost executor does not change positions. The per-partition
+    row counts (one row per partition, bounded by the partition count) are read
+    once and their prefix sums joined back by broadcast.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -36,18 +39,19 @@ def with_global_position(df: DataFrame, order_cols: list, num_partitions: int |
     tagged = sorted_df.withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
     ).checkpoint(eager=True)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a prefix sum over it is a single small task.
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_base"),
-    ).fillna(0, subset=["_base"])
+    counts = sorted((r["_pid"], r["_n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    bases, total = [], 0
+    for pid, n in counts:
+        bases.append((pid, total))
+        total += n
+    offsets = spark.createDataFrame(bases, "_pid int, _base long")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), PARTITION_SHIFT)
-    return (
+    positioned = (
         tagged.join(F.broadcast(offsets), "_pid")
         .withColumn(POSITION, F.col("_base") + local)
         .drop("_pid", "_mid", "_base")
     )
+    return positioned, total
 
 
 def trailing_window_chunks(df: DataFrame, lookback: int, chunk_rows: int) -> DataFrame:

@@ -37,11 +37,7 @@ def test_cleaning_shuffles_once_on_all_values(spark, small_dir):
 def test_moving_average_has_no_single_partition_window(spark, small_dir):
     clean = clean_table(spark, small_dir).select(*CLEAN_KEY)
     plan = plan_text(TS.moving_average(clean, chunk_rows=1000))
-    # The only single-partition steps are the prefix sum over one row per partition.
-    parts = plan.split("Exchange SinglePartition")[1:]
-    assert parts
-    for rest in parts:
-        assert rest.splitlines()[1].strip(" :+-").startswith("HashAggregate(keys=[_pid")
+    assert "SinglePartition" not in plan
     assert "hashpartitioning(_chunk" in plan
 
 
