@@ -110,12 +110,13 @@ def score_observations_linear(clean: DataFrame, params: DataFrame, version: str
     return score_linear(clean.drop("season"), row)
 
 
-def params_backtest(clean: DataFrame, params: DataFrame, label: str = "rainfall_mm") -> DataFrame:
+def params_backtest(clean: DataFrame, params: DataFrame, label: str = "rainfall_mm", by=()) -> DataFrame:
     """Error metrics of every valid version's clamped predictions, in one pass.
 
     The parameter rows are read once (a parameter table is small), each version
     becomes one prediction column, and one aggregate computes every version's
     sums, so the observations are scanned once whatever the number of versions.
+    ``by`` adds grouping columns (such as location) beside the version.
     """
     rows = valid_params(params).limit(MAX_BROADCAST_PARAMS + 1).collect()
     if len(rows) > MAX_BROADCAST_PARAMS:
@@ -128,12 +129,14 @@ def params_backtest(clean: DataFrame, params: DataFrame, label: str = "rainfall_
         )
     if not preds:
         spark = clean.sparkSession
-        return spark.createDataFrame([], "model_version string, n long, mse double, rmse double, mae double, r2 double")
+        extra = "".join(f"{c} string, " for c in by)
+        return spark.createDataFrame([], f"model_version string, {extra}n long, mse double, rmse double, mae double, r2 double")
     long = clean.select(
+        *by,
         F.col(label).alias("_y"),
         F.explode(F.array(*[F.struct(F.lit(v).alias("model_version"), p.alias("_p")) for v, p in preds.items()])).alias("_s"),
-    ).select("_s.model_version", "_y", "_s._p")
-    return regression_metrics_by(long, ["model_version"], label="_y", prediction="_p")
+    ).select("_s.model_version", *by, "_y", "_s._p")
+    return regression_metrics_by(long, ["model_version", *by], label="_y", prediction="_p")
 
 
 def parse_request_fields(requests: DataFrame) -> DataFrame:

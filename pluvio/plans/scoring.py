@@ -22,6 +22,11 @@ def params_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return S.params_backtest(clean_table(spark, folder), read_model_params(spark, folder))
 
 
+def forecast_backtest_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of every valid exported model per location, to see where a version fails."""
+    return S.params_backtest(clean_table(spark, folder), read_model_params(spark, folder), by=("location",))
+
+
 def forecast_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to every forecast request (lazy)."""
     return S.batch_forecast(read_forecast_requests(spark, folder), read_model_params(spark, folder))
