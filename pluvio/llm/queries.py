@@ -12,6 +12,7 @@ from pluvio.llm.mixing import mix_sources
 from pluvio.llm.secret_scan import scan_secrets, span_digests
 from pluvio.llm.simhash import simhash_components
 from pluvio.llm.token_counts import token_counts
+from pluvio.llm.vector_dedup import vector_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -61,3 +62,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts, digest and places."""
     return span_digests(scan_secrets(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken")))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate classes of all embeddings."""
+    return vector_components(read_table(spark, folder, "embeddings"))
