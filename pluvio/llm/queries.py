@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.language_id import identify_language, train_language_model
 from pluvio.llm.mixing import mix_sources
+from pluvio.llm.ngram_lm import score_texts
 from pluvio.llm.secret_scan import scan_secrets, span_digests
 from pluvio.llm.simhash import simhash_components
 from pluvio.llm.token_counts import token_counts
@@ -67,3 +68,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of all embeddings."""
     return vector_components(read_table(spark, folder, "embeddings"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model that has not seen those held out."""
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    scored = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out)
