@@ -37,3 +37,19 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: str, start: C
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return source.mapInArrow(run, schema)
+
+
+def change_batches(docs: DataFrame, text_col: str, start: Callable[[], Callable]) -> DataFrame:
+    """``docs`` with all its columns, after a function of each batch and the list of its texts.
+
+    ``start`` runs once per task and returns that function, which gives back a batch of
+    the same columns: with rows left out, or with another column of texts.
+    """
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = start()
+        for batch in batches:
+            yield function(batch, at, batch.column(at).to_pylist())
+
+    return docs.mapInArrow(run, docs.schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.llm.batches import map_texts
+from pluvio.llm.batches import change_batches, map_texts
 
 BUCKETS = 1 << 16
 GRAMS = (1, 2, 3)
@@ -172,3 +172,20 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         return predict
 
     return map_texts(docs, id_col, text_col, "lang_pred string, score double", start)
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose language can't be told: letterless texts, and those where no language
+    has a probability of ``min_score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def start():
+        fitted = shared.value
+
+        def keep(batch, _, texts):
+            found = [fitted.predict(t) for t in texts]
+            return batch.filter(pa.array([lang != UNDETERMINED and score >= min_score for lang, score in found], pa.bool_()))
+
+        return keep
+
+    return change_batches(docs, text_col, start)

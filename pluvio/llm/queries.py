@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.llm.decontamination import contaminated_documents
 from pluvio.llm.language_id import identify_language, train_language_model
 from pluvio.llm.mixing import mix_sources
 from pluvio.llm.ngram_lm import score_texts
@@ -75,3 +76,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     scored = score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark questions in all documents."""
+    return contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -11,11 +11,12 @@ import base64
 import os
 import re
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.batches import map_texts
+from pluvio.llm.batches import change_batches, map_texts
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
@@ -35,6 +36,7 @@ IDENTIFIER = re.compile(
     r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2,6}Z?")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARK = "[secret]"
+MAX_CHARS_PER_TOKEN = 2.0
 
 
 def load_vocabulary(path: str) -> tiktoken.Encoding:
@@ -81,8 +83,8 @@ def redact(text: str | None, spans: list[tuple]) -> str | None:
 
 
 def scan_secrets(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                 max_chars_per_token: float = 2.0, with_text: bool = False) -> DataFrame:
-    """``id_col, spans`` for every row of ``docs``, and with ``with_text`` the ``redacted`` text.
+                 max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> DataFrame:
+    """``id_col, spans`` for every row of ``docs``.
 
     ``spans`` is an array of ``kind, start, end`` (code points, end exclusive) by start,
     then by the order of KINDS; it is empty for null, empty and clean texts.
@@ -94,12 +96,26 @@ def scan_secrets(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         def scan(texts):
             found = [find_secrets(t, encoding, max_chars_per_token) for t in texts]
             spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in f] for f in found]
-            return [spans, [redact(t, f) for t, f in zip(texts, found, strict=True)]] if with_text else [spans]
+            return [spans]
 
         return scan
 
-    fields = "spans array<struct<kind:string,start:long,end:long>>" + ", redacted string" * with_text
-    return map_texts(docs, id_col, text_col, fields, start)
+    return map_texts(docs, id_col, text_col, "spans array<struct<kind:string,start:long,end:long>>", start)
+
+
+def redact_secrets(docs: DataFrame, vocabulary: str, text_col: str = "text",
+                   max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> DataFrame:
+    """``docs`` with a mark in place of each credential in its texts; all else stays as it is."""
+    def start():
+        encoding = load_vocabulary(vocabulary)
+
+        def clean(batch, at, texts):
+            cleaned = [redact(t, find_secrets(t, encoding, max_chars_per_token)) for t in texts]
+            return batch.set_column(at, batch.schema.field(at), pa.array(cleaned, batch.schema.field(at).type))
+
+        return clean
+
+    return change_batches(docs, text_col, start)
 
 
 def span_digests(scanned: DataFrame, id_col: str = "doc_id") -> DataFrame:
