@@ -67,3 +67,119 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two arrays of distinct shingles."""
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return shared / (len(a) + len(b) - shared)
+
+
+def links_in_cell(codes: list, shingles: list, threshold: float) -> list[tuple[int, int]]:
+    """Links that connect all paragraphs which links of ``threshold`` connect, but no more than it takes.
+
+    A paragraph is compared with the members of a group until one is similar.
+    """
+    groups, links = [], []
+    for i in sorted(range(len(codes)), key=codes.__getitem__):
+        joined, apart = [i], []
+        for group in groups:
+            near = next((j for j in group if codes[i] == codes[j] or similarity(shingles[i], shingles[j]) >= threshold), None)
+            if near is None:
+                apart.append(group)
+            else:
+                links.append((codes[near], codes[i]))
+                joined += group
+        groups = [*apart, joined]
+    return links
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
+                      shingle_words: int = 5, min_words: int = 20) -> DataFrame:
+    """``id_col, start_word, end_word, kept_in``: a row for each passage that another document holds, too.
+
+    Paragraphs are linked at a Jaccard similarity of ``threshold`` over word shingles,
+    A-Z lower-cased. The occurrence with the smallest id is kept; the others are to be
+    removed, joined to passages where they follow each other. Passages below
+    ``min_words`` words are left alone: they are phrases, not copies. ``kept_in`` lists
+    the documents that keep the paragraphs. Repeats inside one document don't count, and
+    rows with one id are one document. Rows with a null id or text have no passages.
+    """
+    checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
+
+    def cut(batches):
+        for batch in batches:
+            for key, text in enumerate(batch.column(1).to_pylist()):
+                starts, ends, shingles, begins = paragraphs(text, shingle_words)
+                if not len(starts):
+                    continue
+                codes = np.add.reduceat(mixed(shingles), begins).view(np.int64)  # alike for the same shingles
+                small = (shingles >> np.uint64(32)).astype(np.uint32)
+                places = pa.array(np.append(begins, len(small)).astype(np.int32) * 4)
+                data = pa.Array.from_buffers(pa.binary(), len(starts), [None, places.buffers()[1], pa.py_buffer(small)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(batch.column(0)[key], len(starts)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
+                     pa.array(codes), data], names=["id", "start", "end", "code", "shingles"])
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    cuts = staged(rows.mapInArrow(cut, f"id {id_type}, start int, end int, code long, shingles binary"), "paragraphs")
+    classes = connected_components(_similar_paragraphs(cuts, threshold)).withColumnRenamed("node", "code")
+    placed = cuts.select("id", "start", "end", "code").join(classes, "code", "left").select(
+        "id", "start", "end", F.coalesce("component", "code").alias("class"))
+    shared = placed.groupBy("class").agg(F.min("id").alias("kept"), F.max("id").alias("last")).where("kept < last")
+    removed = placed.join(shared, "class").where("id != kept")
+    order = Window.partitionBy("id").orderBy("start", "end")
+    opens = F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True))
+    runs = removed.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(order))
+    return (
+        runs.groupBy("id", "run")
+        .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.sort_array(F.collect_set("kept")).alias("kept_in"))
+        .where(F.col("end_word") - F.col("start_word") >= min_words)
+        .select(F.col("id").alias(id_col), "start_word", "end_word", "kept_in")
+    )
+
+
+def _similar_paragraphs(cuts: DataFrame, threshold: float) -> DataFrame:
+    """Links between the codes of paragraphs that differ, but not by much."""
+    bands = bands_for(threshold)
+
+    def band(batches):
+        for batch in batches:
+            codes = batch.column(0).to_numpy()
+            texts = batch.column(1).to_pylist()
+            shingles = np.frombuffer(b"".join(texts), np.uint32).astype(np.uint64)
+            begins = np.cumsum([0, *[len(t) // 4 for t in texts[:-1]]])
+            for b in range(bands if len(texts) else 0):
+                key = np.full(len(codes), b, np.uint64)
+                for r in range(BAND_ROWS):
+                    seed = np.uint64(b * BAND_ROWS + r + 1) << np.uint64(32)
+                    key = mixed(key + np.minimum.reduceat(mixed(shingles + seed), begins))
+                yield pa.RecordBatch.from_pydict({"bucket": key.view(np.int64), "code": codes})
+
+    banded = cuts.select("code", "shingles").mapInArrow(band, "bucket long, code long")
+    met = staged(banded.groupBy("bucket").agg(F.min("code").alias("low"), F.max("code").alias("high"))
+                 .where("low < high").select("bucket"), "paragraph-buckets")
+    members = banded.join(met, "bucket").distinct().checkpoint()
+    asked = staged(members.select("code").distinct(), "paragraph-codes")
+    texts = cuts.select("code", "shingles").join(asked, "code").groupBy("code").agg(F.min("shingles").alias("shingles"))
+    parts = F.ceil(F.col("rows") / CELL_ROWS)
+    cell = ["bucket", "first", "second"]
+    celled = (
+        members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")), "bucket")
+        .withColumn("part", F.pmod(F.xxhash64("code"), parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        .select("bucket", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "code")
+        .join(texts, "code").repartition(*cell).sortWithinPartitions(*cell)
+    )
+
+    def compare(batches):
+        def links(codes, shingles):
+            found = links_in_cell(codes, [np.unique(np.frombuffer(s, np.uint32)) for s in shingles], threshold)
+            return pa.RecordBatch.from_pydict({"a": [a for a, _ in found], "b": [b for _, b in found]}, schema=pair)
+
+        pair, now, codes, shingles = pa.schema([("a", pa.int64()), ("b", pa.int64())]), None, [], []
+        for batch in batches:
+            for *key, code, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key != now:
+                    yield links(codes, shingles)
+                    now, codes, shingles = key, [], []
+                codes.append(code)
+                shingles.append(data)
+        yield links(codes, shingles)
+
+    return celled.select(*cell, "code", "shingles").mapInArrow(compare, "a long, b long")

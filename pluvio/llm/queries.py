@@ -11,6 +11,7 @@ from pluvio.llm.decontamination import contaminated_documents
 from pluvio.llm.language_id import identify_language, train_language_model
 from pluvio.llm.mixing import mix_sources
 from pluvio.llm.ngram_lm import score_texts
+from pluvio.llm.passage_dedup import repeated_passages as find_repeated_passages
 from pluvio.llm.secret_scan import scan_secrets, span_digests
 from pluvio.llm.simhash import simhash_components
 from pluvio.llm.token_counts import token_counts
@@ -81,3 +82,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark questions in all documents."""
     return contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of all documents that an earlier document holds, too."""
+    return find_repeated_passages(read_table(spark, folder, "documents"))
