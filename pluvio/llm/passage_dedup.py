@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.graph import connected_components
 from pluvio.session import checkpoint_dir
-from pluvio.sources.staging import staged
+from pluvio.sources.staging import bounded, staged
 
 SENTENCE_WORDS = 4  # of a sentence that ends a paragraph
 BAND_ROWS = 2
 RECALL = 0.99  # at the least similarity
 CELL_ROWS = 500  # paragraphs of a bucket compared with as many others at a time
 ODD = np.uint64(0x9E3779B97F4A7C15)
+KINDS = np.zeros(256, np.uint8)
+KINDS[[*b" \t\n\v\f\r"]] = 1
+KINDS[[*b".!?"]] = 2
 
 
 def bands_for(similarity: float) -> int:
@@ -39,6 +42,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def sentence_stops(text: bytes) -> np.ndarray:
+    """For each word with a full stop, question or exclamation mark, how many words end with it."""
+    kinds = KINDS[np.frombuffer(text, np.uint8)]
+    space = kinds == 1
+    opens = ~space
+    opens[1:] &= space[:-1]
+    return np.unique(np.cumsum(opens)[kinds == 2])
+
+
 def paragraphs(text: bytes | None, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``starts, ends`` (in words), and ``shingles`` with the places where each paragraph's begin.
 
@@ -49,7 +61,7 @@ def paragraphs(text: bytes | None, shingle_words: int) -> tuple[np.ndarray, np.n
     if len(words) < shingle_words:
         return none, none, none.astype(np.uint64), none
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    stops = np.flatnonzero(np.fromiter((b"." in w or b"!" in w or b"?" in w for w in words), bool, len(words))) + 1
+    stops = sentence_stops(text)
     ends = np.unique(np.append(stops[np.diff(stops, prepend=0) >= SENTENCE_WORDS], len(words)))
     starts = np.concatenate([[0], ends[:-1]])
     long = ends - starts >= shingle_words
@@ -63,9 +75,9 @@ def paragraphs(text: bytes | None, shingle_words: int) -> tuple[np.ndarray, np.n
     return starts, ends, rolled[at], begins
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two arrays of distinct shingles."""
-    shared = len(np.intersect1d(a, b, assume_unique=True))
+def similarity(a: frozenset, b: frozenset) -> float:
+    """Jaccard similarity of two sets of shingles."""
+    shared = len(a & b)
     return shared / (len(a) + len(b) - shared)
 
 
@@ -154,9 +166,9 @@ def _similar_paragraphs(cuts: DataFrame, threshold: float) -> DataFrame:
     banded = cuts.select("code", "shingles").mapInArrow(band, "bucket long, code long")
     met = staged(banded.groupBy("bucket").agg(F.min("code").alias("low"), F.max("code").alias("high"))
                  .where("low < high").select("bucket"), "paragraph-buckets")
-    members = banded.join(met, "bucket").distinct().checkpoint()
+    members = banded.join(bounded(met), "bucket").distinct().checkpoint()
     asked = staged(members.select("code").distinct(), "paragraph-codes")
-    texts = cuts.select("code", "shingles").join(asked, "code").groupBy("code").agg(F.min("shingles").alias("shingles"))
+    texts = cuts.select("code", "shingles").join(bounded(asked), "code").groupBy("code").agg(F.min("shingles").alias("shingles"))
     parts = F.ceil(F.col("rows") / CELL_ROWS)
     cell = ["bucket", "first", "second"]
     celled = (
@@ -169,7 +181,7 @@ def _similar_paragraphs(cuts: DataFrame, threshold: float) -> DataFrame:
 
     def compare(batches):
         def links(codes, shingles):
-            found = links_in_cell(codes, [np.unique(np.frombuffer(s, np.uint32)) for s in shingles], threshold)
+            found = links_in_cell(codes, [frozenset(np.frombuffer(s, np.uint32).tolist()) for s in shingles], threshold)
             return pa.RecordBatch.from_pydict({"a": [a for a, _ in found], "b": [b for _, b in found]}, schema=pair)
 
         pair, now, codes, shingles = pa.schema([("a", pa.int64()), ("b", pa.int64())]), None, [], []
