@@ -255,39 +255,46 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
         yield pa.RecordBatch.from_pylist([values], schema=dealt_schema)
 
     def score_shard(table: pa.Table) -> pa.Table:
-        """Sums per text over the tokens of one shard, and what the tasks before have scored of whole texts."""
-        known, own, parts = shared.value, [], []
+        """Sums per text over the tokens of one shard: a row for each block. Whole texts pass through."""
+        known, through, parts = shared.value, [], []
         for row in table.to_pylist():
             if row["ids"] is None:
                 parts.append([np.frombuffer(row[c], kind) for c, kind in PARTS.items()])
                 parts[-1][0] = row["first"] + parts[-1][0].astype(np.int64)
             else:
-                found = np.frombuffer(row["sums"]).reshape(3, -1)
-                own.append(_scored(row["first"] + np.arange(len(row["ids"])), found, row["ids"],
-                                   np.frombuffer(row["lengths"], np.int64)))
+                through.append({c: row[c] for c in summed_schema.names})
         if parts:
             text, word, other_word, context, other_context, learn = map(np.concatenate, zip(*parts, strict=True))
             del parts
-            own.append(_scored(*_score_tokens(known, text, *known.unpack(word, other_word),
-                                              *known.unpack(context, other_context), learn)))
-        return pa.concat_tables(own)
-
-    def _scored(row, sums, ids=None, lengths=None):
-        columns = [row, pa.nulls(len(row)) if ids is None else ids, np.zeros(len(row), np.int64) if lengths is None else lengths,
-                   sums[0].astype(np.int64), sums[1], sums[2]]
-        return pa.table([pa.array(c, f.type) if not isinstance(c, pa.NullArray) else pa.nulls(len(c), f.type)
-                         for c, f in zip(columns, scored_schema, strict=True)], schema=scored_schema)
+            texts, sums = _score_tokens(known, text, *known.unpack(word, other_word), *known.unpack(context, other_context), learn)
+            firsts = np.unique([r for r, ids in zip(table["first"].to_pylist(), table["ids"].to_pylist()) if ids is None])
+            cuts = np.append(np.searchsorted(texts, firsts), len(texts))
+            for first, i, j in zip(firsts, cuts, cuts[1:]):
+                through.append({"first": int(first), "text": (texts[i:j] - first).astype(np.int32).tobytes(),
+                                "sums": sums[:, i:j].tobytes()})
+        return pa.Table.from_pylist(through, schema=summed_schema)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """The texts of one block with the sums of all their tokens."""
+        rows = table.to_pylist()
+        whole = next(r for r in rows if r["ids"] is not None)
+        total = np.zeros((3, len(whole["ids"])))
+        for row in rows:
+            sums = np.frombuffer(row["sums"]).reshape(3, -1)
+            total[:, slice(None) if row["ids"] is not None else np.frombuffer(row["text"], np.int32)] += sums
+        columns = whole["ids"], np.frombuffer(whole["lengths"], np.int64), np.rint(total[0]).astype(np.int64), total[1], total[2]
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, scored_schema, strict=True)], schema=scored_schema)
 
     id_type = rows.schema["id"].dataType.simpleString()
     binaries = ", ".join(f"{c} binary" for c in (*PARTS, "lengths", "sums"))
     dealt_type = T._parse_datatype_string(f"shard long, first long, ids array<{id_type}>, {binaries}")
-    scored_type = T._parse_datatype_string(
-        f"row long, id {id_type}, n_tokens long, n_known long, base_score double, score double")
-    dealt_schema, scored_schema = to_arrow_schema(dealt_type), to_arrow_schema(scored_type)
-    scored = rows.mapInArrow(deal, dealt_type).groupBy("shard").applyInArrow(score_shard, scored_type)
-    sums = scored.groupBy("row").agg(F.max("id").alias(id_col), *[F.sum(c).alias(c) for c in scored_type.names[2:]])
-    return sums.select(id_col, "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"),
-                       "base_score", "score")
+    summed_type = T._parse_datatype_string(f"first long, ids array<{id_type}>, text binary, lengths binary, sums binary")
+    scored_type = T._parse_datatype_string(f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
+    dealt_schema, summed_schema, scored_schema = map(to_arrow_schema, (dealt_type, summed_type, scored_type))
+    summed = rows.mapInArrow(deal, dealt_type).groupBy("shard").applyInArrow(score_shard, summed_type)
+    scored = summed.groupBy("first").applyInArrow(add_up, scored_type)
+    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
 
 
 def _score_tokens(known: Counts, text, words, place, before, place_before, learn) -> tuple[np.ndarray, np.ndarray]:
