@@ -38,8 +38,8 @@ END = 0  # the token after the last word, and the context of the first
 FREQUENT = 65_535  # words in the table of frequent ones
 COMMON = 512  # of these, words whose pairs are counted in a matrix
 CONTEXT_WEIGHT = 4.0  # m(v) / c(v)
-SHARD_TOKENS = 1_500_000
-BLOCK_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
+BLOCK_TOKENS = 1_000_000
 LEVELS = (1 << 16) - 1
 # What a shard gets of each token, and how it is stored.
 PARTS = {"text": np.int32, "word": np.uint16, "other_word": np.int64, "context": np.uint16, "other_context": np.int64,
@@ -271,7 +271,7 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
             cuts = np.append(np.searchsorted(texts, firsts), len(texts))
             for first, i, j in zip(firsts, cuts, cuts[1:]):
                 through.append({"first": int(first), "text": (texts[i:j] - first).astype(np.int32).tobytes(),
-                                "sums": sums[:, i:j].tobytes()})
+                                "sums": sums[:, i:j].astype(np.float32).tobytes()})
         return pa.Table.from_pylist(through, schema=summed_schema)
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -280,8 +280,10 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
         whole = next(r for r in rows if r["ids"] is not None)
         total = np.zeros((3, len(whole["ids"])))
         for row in rows:
-            sums = np.frombuffer(row["sums"]).reshape(3, -1)
-            total[:, slice(None) if row["ids"] is not None else np.frombuffer(row["text"], np.int32)] += sums
+            if row["ids"] is not None:
+                total += np.frombuffer(row["sums"]).reshape(3, -1)
+            else:
+                total[:, np.frombuffer(row["text"], np.int32)] += np.frombuffer(row["sums"], np.float32).reshape(3, -1)
         columns = whole["ids"], np.frombuffer(whole["lengths"], np.int64), np.rint(total[0]).astype(np.int64), total[1], total[2]
         return pa.table([pa.array(c, f.type) for c, f in zip(columns, scored_schema, strict=True)], schema=scored_schema)
 
