@@ -2,7 +2,7 @@
 
 from pluvio.functions.parsing import (
     normalize_text,
-    parse_digits_int,
+    parse_digits,
     parse_iso_date,
     parse_number,
     utc_date,
@@ -29,7 +29,7 @@ __all__ = [
     "is_rainy_season",
     "month_key",
     "normalize_text",
-    "parse_digits_int",
+    "parse_digits",
     "parse_iso_date",
     "parse_number",
     "rain_level",

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date written exactly as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A decimal or scientific number between optional surrounding white space:
 # optional sign, digits with an optional fraction (or a bare fraction such as
@@ -18,7 +18,7 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Optional sign and ASCII digits only.
-DIGITS_PATTERN = r"^[+-]?[0-9]+$"
+DIGITS_PATTERN = r"^[+-]?[0-9]+\z"
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -49,11 +49,11 @@ def parse_number(c) -> Column:
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
-def parse_digits_int(c) -> Column:
-    """Text of an optional sign and ASCII digits (spaces trimmed) as an int, else null."""
+def parse_digits(c) -> Column:
+    """Text of an optional sign and ASCII digits (spaces trimmed) as a double, else null."""
     c = _col(c)
     text = F.regexp_replace(c, _EDGE_SPACE, "")
-    return F.when(text.rlike(DIGITS_PATTERN), text.try_cast("int"))
+    return F.when(text.rlike(DIGITS_PATTERN), text.cast("double"))
 
 
 def normalize_text(c) -> Column:

@@ -26,6 +26,7 @@ from pluvio.functions.weather import (
     year_month,
 )
 from pluvio.schema import SEASONS, WIND_BANDS
+from pluvio.sources.staging import staged
 
 
 def location_stats(df: DataFrame, key: str = "location", value: str = "rainfall_mm") -> DataFrame:
@@ -123,8 +124,9 @@ def location_moments(df: DataFrame, key: str = "location", value: str = "rainfal
 
 def flag_anomalies(df: DataFrame, key: str = "location", value: str = "rainfall_mm", k: float = 2.0) -> DataFrame:
     """Rows with ``_mean``, ``_std`` of their location and ``is_anomaly``: value strictly
-    above mean + k sample deviations (a one-row or constant location has none)."""
-    stats = location_moments(df, key, value)
+    above mean + k sample deviations (a one-row or constant location has none). The moments are
+    written first, so Spark knows that they are few and leaves the rows in place."""
+    stats = staged(location_moments(df, key, value), "location-moments")
     joined = df.join(stats, on=key, how="inner")
     flag = F.coalesce(F.col(value) > F.col("_mean") + F.lit(k) * F.col("_std"), F.lit(False))
     return joined.withColumn("is_anomaly", flag)

@@ -34,22 +34,6 @@ def converted_columns() -> list[Column]:
     return cols
 
 
-def spread_scan(raw: DataFrame) -> DataFrame:
-    """Spreads a batch scan that yields fewer partitions than the cluster has
-    cores (a small file with few row groups), so the text parsing that follows
-    uses every core. Large tables already scan in many splits and are left as
-    they are; streams are left alone."""
-    if raw.isStreaming:
-        return raw
-    try:
-        cores = raw.sparkSession.sparkContext.defaultParallelism
-        splits = raw.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (remote clients) leave the plan as it is.
-        return raw
-    return raw.repartition(cores) if splits < cores else raw
-
-
 def typed_once(raw: DataFrame, keep=(), prefix: str = "") -> DataFrame:
     """``keep`` columns and the typed clean values, each parsed once per row.
 
@@ -58,7 +42,7 @@ def typed_once(raw: DataFrame, keep=(), prefix: str = "") -> DataFrame:
     condition that mentions a column (which parsed each value several times).
     """
     typed = F.struct(*[c.alias(prefix + n) for c, n in zip(converted_columns(), CLEAN_KEY)])
-    return spread_scan(raw).select(*keep, F.inline(F.array(typed)))
+    return raw.select(*keep, F.inline(F.array(typed)))
 
 
 def convert_observations(raw: DataFrame) -> DataFrame:
@@ -142,7 +126,7 @@ def clean_audit_counts(raw: DataFrame) -> DataFrame:
     )
     groups = keyed.groupBy("reason", *CLEAN_KEY).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
-        F.sum("n").cast("long").alias("rows_in"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_in"),
         F.coalesce(F.sum(F.when(F.col("reason") == MISSING, F.col("n"))), F.lit(0)).cast("long").alias("removed_missing"),
         F.coalesce(F.sum(F.when(F.col("reason") == OUT_OF_RANGE, F.col("n"))), F.lit(0)).cast("long").alias("removed_out_of_range"),
         F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("n") - 1)), F.lit(0)).cast("long").alias("removed_duplicates"),

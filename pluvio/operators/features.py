@@ -21,6 +21,7 @@ from pluvio.functions.weather import (
     wind_humidity_effect,
 )
 from pluvio.schema import CLEAN_KEY, PREDICTORS
+from pluvio.sources.staging import staged
 
 ENHANCED_NUMERIC = PREDICTORS + (
     "dew_point",
@@ -153,7 +154,7 @@ def encode_observations(clean: DataFrame, passthrough=()) -> DataFrame:
     """The encoded table: date, running month index, integer location code and
     short measure names. The code table (one row per location) and the first
     month (one row) are small aggregates joined back."""
-    codes = location_codes(clean)
+    codes = staged(location_codes(clean), "location-codes")
     first = clean.agg(F.min(month_key("date")).alias("_first"))
     joined = clean.join(codes, "location").crossJoin(F.broadcast(first))
     return joined.select(
@@ -176,7 +177,7 @@ def enhanced_observations(clean: DataFrame) -> DataFrame:
     The location mean is a grouped aggregate joined back (not a window over all
     of a location's rows), so a hot location is spread over many tasks.
     """
-    means = clean.groupBy("location").agg(F.avg("pressure_hpa").alias("avg_pressure_by_location"))
+    means = staged(clean.groupBy("location").agg(F.avg("pressure_hpa").alias("avg_pressure_by_location")), "location-pressure")
     out = clean.withColumns(
         {
             "dew_point": dew_point(),

@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.parsing import parse_digits_int, parse_number
+from pluvio.functions.parsing import parse_digits, parse_number
 from pluvio.functions.weather import forecast_level, round_half_up
 from pluvio.operators.evaluation import regression_metrics_by
 from pluvio.schema import LINEAR_FEATURES, PREDICTORS
 
 N_FEATURES = len(LINEAR_FEATURES)
 
-# Parameter tables are small by nature (one row per exported version); above
-# this many rows the scoring join is left to the planner instead of broadcast.
-MAX_BROADCAST_PARAMS = 10_000
-
 
 def params_problem(
     coefficients="coefficients", scaler_mean="scaler_mean", scaler_std="scaler_std", feature_names="feature_names",
@@ -111,39 +107,29 @@ def score_observations_linear(clean: DataFrame, params: DataFrame, version: str
 
 
 def params_backtest(clean: DataFrame, params: DataFrame, label: str = "rainfall_mm", by=()) -> DataFrame:
-    """Error metrics of every valid version's clamped predictions, in one pass.
+    """Error metrics of every valid version's clamped predictions.
 
-    The parameter rows are read once (a parameter table is small), each version
-    becomes one prediction column, and one aggregate computes every version's
-    sums, so the observations are scanned once whatever the number of versions.
-    ``by`` adds grouping columns (such as location) beside the version.
+    The parameter rows are joined to the observations as data, one row per version,
+    so the plan is the same for any number of versions. ``by`` adds grouping columns
+    (such as location) beside the version.
     """
-    rows = valid_params(params).limit(MAX_BROADCAST_PARAMS + 1).collect()
-    if len(rows) > MAX_BROADCAST_PARAMS:
-        raise ValueError("too many parameter rows to score in one pass")
-    feats = observation_features()
-    preds = {}
-    for row in sorted(rows, key=lambda r: r["model_version"]):
-        preds[row["model_version"]] = linear_score(
-            feats, row["coefficients"], row["scaler_mean"], row["scaler_std"], row["intercept"]
-        )
-    if not preds:
-        spark = clean.sparkSession
-        extra = "".join(f"{c} string, " for c in by)
-        return spark.createDataFrame([], f"model_version string, {extra}n long, mse double, rmse double, mae double, r2 double")
-    long = clean.select(
-        *by,
-        F.col(label).alias("_y"),
-        F.explode(F.array(*[F.struct(F.lit(v).alias("model_version"), p.alias("_p")) for v, p in preds.items()])).alias("_s"),
-    ).select("_s.model_version", *by, "_y", "_s._p")
-    return regression_metrics_by(long, ["model_version", *by], label="_y", prediction="_p")
+    versions = valid_params(params).select("model_version", "intercept", "coefficients", "scaler_mean", "scaler_std")
+    scored = clean.crossJoin(versions).select(
+        "model_version", *by, F.col(label).alias("_y"), _score_by_columns(observation_features()).alias("_p"))
+    return regression_metrics_by(scored, ["model_version", *by], label="_y", prediction="_p")
+
+
+def _score_by_columns(features: list[Column]) -> Column:
+    """The clamped linear score with the parameters of the row itself."""
+    coef, mean, std = ([F.col(c)[i] for i in range(N_FEATURES)] for c in ("coefficients", "scaler_mean", "scaler_std"))
+    return linear_score(features, coef, mean, std, F.col("intercept"))
 
 
 def parse_request_fields(requests: DataFrame) -> DataFrame:
     """Typed inputs of forecast requests: weather as finite numbers, day, month and
     year as integers (optional sign and digits); ``_bad`` when any fails."""
     typed = {c: parse_number(c) for c in PREDICTORS}
-    typed.update({c: parse_digits_int(c) for c in ("day", "month", "year")})
+    typed.update({c: parse_digits(c) for c in ("day", "month", "year")})
     out = requests.select(
         "request_id", "model_version", "location",
         *[v.alias(f"_x_{k}") for k, v in typed.items()],
@@ -159,8 +145,8 @@ def batch_forecast(requests: DataFrame, params: DataFrame, dedupe: bool = True)
     reason there is none: unknown_model, invalid_model or bad_input.
 
     Copies of a request are dropped by request id (a hash aggregate with a map-side
-    step, so even a heavily repeated request costs one row per task). The
-    parameter table, checked to be small, is broadcast once to every task.
+    step, so even a heavily repeated request costs one row per task). Spark
+    broadcasts the parameter table while it is small.
     """
     distinct = requests.dropDuplicates(["request_id"]) if dedupe else requests
     parsed = parse_request_fields(distinct)
@@ -169,19 +155,14 @@ def batch_forecast(requests: DataFrame, params: DataFrame, dedupe: bool = True)
         "coefficients", "intercept", "scaler_mean", "scaler_std",
         params_problem().alias("_problem"),
     )
-    small = checked.limit(MAX_BROADCAST_PARAMS + 1).count() <= MAX_BROADCAST_PARAMS
-    side = F.broadcast(checked) if small else checked
-    joined = parsed.join(side, parsed["model_version"] == side["_version"], "left")
+    joined = parsed.join(checked, parsed["model_version"] == checked["_version"], "left")
     x = [F.col(f"_x_{k}").cast("double") for k in LINEAR_FEATURES]
-    coef = [F.col("coefficients")[i] for i in range(N_FEATURES)]
-    mean = [F.col("scaler_mean")[i] for i in range(N_FEATURES)]
-    std = [F.col("scaler_std")[i] for i in range(N_FEATURES)]
     error = (
         F.when(F.col("_version").isNull(), "unknown_model")
         .when(F.col("_problem").isNotNull(), "invalid_model")
         .when(F.col("_bad"), "bad_input")
     )
-    forecast = F.when(error.isNull(), round_half_up(linear_score(x, coef, mean, std, F.col("intercept")), 2))
+    forecast = F.when(error.isNull(), round_half_up(_score_by_columns(x), 2))
     out = joined.select(
         "request_id", "model_version", "location", forecast.alias("forecast_mm"), error.alias("error"),
     )

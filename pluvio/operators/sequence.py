@@ -10,8 +10,6 @@ row per partition, whose size is bounded by the partition count.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +66,3 @@ def trailing_window_chunks(df: DataFrame, lookback: int, chunk_rows: int) -> Dat
         .withColumns({"_chunk": chunk + 1, "_context": F.lit(True)})
     )
     return own.unionByName(tail)
-
-
-def chunk_rows_for(total_rows: int, target_chunks: int, minimum: int = 100_000) -> int:
-    """Rows per chunk so that about ``target_chunks`` chunks cover the table."""
-    return max(minimum, int(math.ceil(total_rows / max(1, target_chunks))))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import profiling as P
 from pluvio.plans.inputs import clean_table
-from pluvio.sources.tables import read_observations
+from pluvio.sources.tables import read_observations, table_path
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
-    return P.table_shape(read_observations(spark, folder))
+    return P.table_shape(spark.read.parquet(table_path(folder, "observations")))
 
 
 def missing_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ clean row, so it spreads over all partitions however busy one day is); each
 checkpointed state. The watermark follows
 ``received_at`` (the arrival order) of valid readings, so a day closes once arrivals pass its
 deadline: the summary is emitted once and the state dropped. Dates written in
-the future do not move the watermark.
+the future do not move the watermark. It trails the newest arrival by DISORDER, so
+deliveries that tie or overlap lose nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pluvio.schema import CLEAN_KEY, RAW_COLUMNS, RAW_SCHEMA
 from pluvio.streaming.sinks import write_batch
 
 LATENESS_DAYS = 7
+DISORDER = "2 days"  # how far behind the newest arrival a delivery may be
 DAY_MS = 86_400_000
 
 SUMMARY_SCHEMA = T.StructType(
@@ -55,7 +57,7 @@ def on_time_condition(lateness_days: int = LATENESS_DAYS):
     return utc_date("received_at") <= F.date_add(F.col("clean_date"), lateness_days)
 
 
-def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState, lateness_days: int) -> Iterator[pd.DataFrame]:
     location, day = key
     if state.hasTimedOut:
         n, rain_sum, rain_max, temp_min, temp_max, hum_sum = state.get
@@ -88,14 +90,14 @@ def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
         temp_max = max(temp_max, float(temp.max()))
         hum_sum += float(hum.sum())
     state.update((n, rain_sum, rain_max, temp_min, temp_max, hum_sum))
-    deadline = pd.Timestamp(day).value // 1_000_000 + (LATENESS_DAYS + 1) * DAY_MS
+    deadline = pd.Timestamp(day).value // 1_000_000 + (lateness_days + 1) * DAY_MS
     state.setTimeoutTimestamp(int(deadline))
     yield from ()
 
 
 def daily_summary_stream(raw_stream: DataFrame, lateness_days: int = LATENESS_DAYS):
     """(summaries, late rows) of a raw observation stream."""
-    judged = judge_observations(raw_stream).withWatermark("received_at", "0 seconds")
+    judged = judge_observations(raw_stream).withWatermark("received_at", DISORDER)
     has_date = F.col("clean_date").isNotNull()
     late = judged.where(has_date & ~on_time_condition(lateness_days)).select(*RAW_COLUMNS)
     on_time = judged.where(has_date & on_time_condition(lateness_days) & F.col("reason").isNull())
@@ -106,8 +108,12 @@ def daily_summary_stream(raw_stream: DataFrame, lateness_days: int = LATENESS_DA
         "received_at",
         "clean_rainfall_mm", "clean_temperature_c", "clean_humidity_pct",
     )
+
+    def summarise(key, batches, state):
+        return _summarise(key, batches, state, lateness_days)
+
     summaries = keyed.groupBy("location", "date").applyInPandasWithState(
-        _summarise,
+        summarise,
         outputStructType=SUMMARY_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",

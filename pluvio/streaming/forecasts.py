@@ -1,9 +1,8 @@
 """Continuous answers to forecast requests.
 
-Requests are de-duplicated by (request_id, requested_at) under a watermark on
-requested_at: a delivered-twice request repeats its whole row, so its copies
-share both values, and the watermark lets the de-duplication state expire
-instead of growing forever. Answers are computed exactly as the batch job does,
+Requests are de-duplicated by request_id alone and for ever: a new request is
+answered however late it is delivered, and a repeated one never again. The state
+holds one id per request. Answers are computed exactly as the batch job does,
 joining the static parameter table, and appended by the exactly-once file sink.
 """
 
@@ -16,9 +15,9 @@ from pluvio.operators.scoring import batch_forecast
 from pluvio.sources.tables import REQUEST_SCHEMA
 
 
-def answer_stream(requests: DataFrame, params: DataFrame, redelivery_window: str = "1 day") -> DataFrame:
+def answer_stream(requests: DataFrame, params: DataFrame) -> DataFrame:
     """Answers to a stream of requests, each request id once."""
-    once = requests.withWatermark("requested_at", redelivery_window).dropDuplicates(["request_id", "requested_at"])
+    once = requests.dropDuplicates(["request_id"])
     return batch_forecast(once, params, dedupe=False)
 
 
@@ -30,11 +29,10 @@ def start_forecast_stream(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-    redelivery_window: str = "1 day",
 ) -> StreamingQuery:
     """Starts answering requests from Parquet files under ``source`` into ``answers_path``."""
     requests = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    answers = answer_stream(requests, params, redelivery_window)
+    answers = answer_stream(requests, params)
     writer = (
         answers.writeStream.format("parquet")
         .option("path", answers_path)

@@ -18,10 +18,6 @@ from pluvio.session import write_mode
 
 PARTITION = "obs_month"
 
-# A batch spans at most this many distinct months before pruning by a list of
-# months gives way to a plain join.
-MAX_PRUNED_MONTHS = 10_000
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -45,11 +41,9 @@ def initial_load(spark: SparkSession, raw: DataFrame, table: str, replace: bool
     _partitioned(clean_observations(raw)).write.mode(write_mode(replace)).partitionBy(PARTITION).parquet(table)
 
 
-def finished_batches(spark: SparkSession, log: str) -> set[str]:
-    """Ids of the batches already merged."""
-    if not _exists(spark, log):
-        return set()
-    return {r["batch"] for r in spark.read.json(log).select("batch").distinct().collect()}
+def is_merged(spark: SparkSession, log: str, batch: str) -> bool:
+    """Whether the log lists the batch."""
+    return _exists(spark, log) and not spark.read.schema("batch string").json(log).where(F.col("batch") == batch).isEmpty()
 
 
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: str, log: str, batch: str) -> bool:
@@ -57,15 +51,13 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: str, log: str,
 
     Returns False when the batch was merged before (nothing is done).
     """
-    if batch in finished_batches(spark, log):
+    if is_merged(spark, log, batch):
         return False
     clean = clean_observations(raw_batch).persist()
     try:
         if _exists(spark, table):
-            months = _partitioned(clean).select(PARTITION).distinct().limit(MAX_PRUNED_MONTHS + 1).collect()
-            existing = spark.read.parquet(table)
-            if len(months) <= MAX_PRUNED_MONTHS:
-                existing = existing.where(F.col(PARTITION).isin([r[PARTITION] for r in months]))
+            first, last = _partitioned(clean).agg(F.min(PARTITION), F.max(PARTITION)).first()
+            existing = spark.read.parquet(table).where(F.col(PARTITION).between(first, last))
             new = clean.join(existing.select(*CLEAN_KEY), on=list(CLEAN_KEY), how="left_anti")
         else:
             new = clean

@@ -11,7 +11,7 @@ from pluvio.functions import (
     forecast_level,
     is_rainy_season,
     normalize_text,
-    parse_digits_int,
+    parse_digits,
     parse_iso_date,
     parse_number,
     rain_level,
@@ -41,8 +41,8 @@ def test_parse_number(spark):
                    -999.0, 7.0, 1e-16, None, None, None, None]
 
 
-def test_parse_digits_int(spark):
-    got = _one_col(spark, ["15", " 15 ", "+3", "-2", "15.0", "2O22", "20 21", "", None], "string", parse_digits_int)
+def test_parse_digits(spark):
+    got = _one_col(spark, ["15", " 15 ", "+3", "-2", "15.0", "2O22", "20 21", "", None], "string", parse_digits)
     assert got == [15, 15, 3, -2, None, None, None, None, None]
 
 
