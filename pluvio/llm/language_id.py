@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.batches import change_batches, map_texts
+from pluvio.sources.staging import staged
 
 BUCKETS = 1 << 16
 GRAMS = (1, 2, 3)
@@ -123,15 +124,20 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """A model from rows with a text and a language; others are ignored.
 
     Document frequencies cover all rows. The classifier is fitted on at most
-    ``rows_per_language`` rows of each language, chosen by a hash of their text; of
-    these every fifth sets the temperature. Without any rows, everything is ``und``.
+    ``rows_per_language`` different texts of each language, chosen by a hash; of these
+    every fifth sets the temperature. Without any rows, everything is ``und``.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
     texts, holds = document_frequencies(rows, "text")
     idf = (np.log((1 + texts) / (1 + holds)) + 1).astype(np.float32)
-    chance = Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(7)))
-    sample = rows.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= rows_per_language)
+    # Hashes are ranked without the texts; only texts below the last rank of their language move.
+    hashed = rows.withColumn("chance", F.xxhash64("text", F.lit(7)))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("chance"))
+    ranked = hashed.select("lang", "chance").distinct().withColumn("place", place).where(F.col("place") <= rows_per_language)
+    limits = staged(ranked.groupBy("lang").agg(F.max("chance").alias("limit")), "language-samples")
+    chosen = hashed.join(limits, "lang").where(F.col("chance") <= F.col("limit"))
+    sample = chosen.groupBy("lang", "chance").agg(F.first("text").alias("text"))
 
     def start():
         def vectors(batch):
@@ -141,8 +147,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
         return vectors
 
     # Vectors have at most BUCKETS entries, however long the text is.
-    made = map_texts(sample, "lang", "text", "at array<int>, vals array<float>", start, extra=("place",))
-    table = made.orderBy("place", "lang").toArrow()
+    made = map_texts(sample, "lang", "text", "at array<int>, vals array<float>", start, extra=("chance",))
+    table = made.orderBy("chance", "lang").toArrow()
     names = table.column("lang").to_pylist()
     languages = sorted(set(names))
     data = [(a.values.to_numpy(), v.values.to_numpy().astype(float), languages.index(name))
