@@ -190,16 +190,18 @@ def location_month_avg(df: DataFrame, key: str = "location", value: str = "rainf
     )
 
 
-def location_month_pivot(df: DataFrame, months=None, key: str = "location", value: str = "rainfall_mm") -> DataFrame:
-    """Location by month-of-span matrix of mean rainfall (heatmap data).
+def location_month_matrix(df: DataFrame) -> DataFrame:
+    """Location by month matrix of mean rainfall (heatmap data): per location, the months of
+    the whole table and the mean of each, null where the location has no reading.
 
-    Pass ``months`` to fix the columns; otherwise Spark collects the distinct
-    months first (bounded by the length of the span).
+    Built from the monthly means, which the calendar bounds.
     """
-    clean = df.where(F.col(key).isNotNull()).withColumn("year_month", year_month("date"))
-    grouped = clean.groupBy(key)
-    pivoted = grouped.pivot("year_month", list(months)) if months is not None else grouped.pivot("year_month")
-    return pivoted.agg(F.avg(value))
+    means = location_month_avg(df)
+    months = means.agg(F.sort_array(F.collect_set("year_month")).alias("months"))
+    rows = means.groupBy("location").agg(
+        F.map_from_entries(F.collect_list(F.struct("year_month", "avg_rainfall"))).alias("means"))
+    return rows.crossJoin(F.broadcast(months)).select(
+        "location", "months", F.transform("months", lambda m: F.try_element_at("means", m)).alias("avg_rainfall"))
 
 
 def with_month_index(df: DataFrame) -> DataFrame:
@@ -318,18 +320,3 @@ def year_over_year_rainfall(df: DataFrame, key: str = "location", value: str = "
     change = F.col("total_rain") - F.col("prev_total")
     pct = F.when(F.col("prev_total") != 0, F.lit(100.0) * change / F.col("prev_total"))
     return joined.select(key, "year", "total_rain", "prev_total", change.alias("change"), pct.alias("pct_change"))
-
-
-def sort_rows(df: DataFrame, *keys) -> DataFrame:
-    """Global sort: a single key descending, or several keys ascending.
-
-    A global sort range-partitions on the keys, so it spreads over all tasks.
-    """
-    if len(keys) == 1:
-        return df.orderBy(F.desc(keys[0]) if isinstance(keys[0], str) else keys[0])
-    return df.orderBy(*keys)
-
-
-def preview(df: DataFrame, n: int = 10, order_by=()) -> DataFrame:
-    """The first n rows; with ``order_by`` a top-n, planned as a per-task top-k."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)

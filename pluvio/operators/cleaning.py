@@ -19,10 +19,7 @@ MISSING = "missing"
 OUT_OF_RANGE = "out_of_range"
 DUPLICATE = "duplicate"
 
-
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Lower-case and strip every column name."""
-    return df.toDF(*[c.strip().lower() for c in df.columns])
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def converted_columns() -> list[Column]:
@@ -74,16 +71,6 @@ def complete_condition(cols=CLEAN_COLUMNS, prefix: str = "") -> Column:
     return cond
 
 
-def drop_missing(df: DataFrame, subset=None) -> DataFrame:
-    """Drop rows with a null or NaN in any (or any listed) column."""
-    return df.dropna(subset=list(subset) if subset else None)
-
-
-def filter_valid_ranges(df: DataFrame, rules=RANGES) -> DataFrame:
-    """Keep rows whose ruled measures lie in their valid ranges."""
-    return df.where(range_condition(rules))
-
-
 def judge_observations(raw: DataFrame, extra=()) -> DataFrame:
     """Raw columns, their clean conversion (prefixed ``clean_``) and ``reason``.
 
@@ -166,42 +153,17 @@ def rejected_observations(raw: DataFrame, judged: DataFrame | None = None) -> Da
     return rejected.unionByName(dups)
 
 
-def drop_duplicates(df: DataFrame) -> DataFrame:
-    """Whole-row distinct."""
-    return df.dropDuplicates()
-
-
-def project_columns(df: DataFrame, cols) -> DataFrame:
-    """Select the named columns."""
-    return df.select(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
-    """Rename columns by a mapping of old to new names."""
-    return df.withColumnsRenamed(mapping)
+def unusual_measure_texts(raw: DataFrame) -> DataFrame:
+    """Measure texts other than plain decimal numbers: how often each occurs in its column,
+    and whether cleaning reads it as a number all the same.
 
-
-def select_numeric(df: DataFrame) -> DataFrame:
-    """Keep only the numeric columns."""
-    from pyspark.sql.types import NumericType
-
-    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)])
-
-
-def strict_numeric_cast(df: DataFrame, cols=MEASURES) -> DataFrame:
-    """Keep text measures matching ``-?digits(.digits)?``, others become null.
-
-    Columns that are already numeric are left as they are.
+    Texts are trimmed; nulls and empty texts are left out.
     """
-    from pyspark.sql.types import StringType
-
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    updates = {}
-    for c in cols:
-        if c in types and isinstance(types[c], StringType):
-            updates[c] = F.when(F.col(c).rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.col(c).cast("double"))
-    return df.withColumns(updates) if updates else df
-
+    texts = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.trim(c).alias("value")) for c in MEASURES])).alias("t")).select("t.*")
+    counted = texts.where((F.col("value") != "") & ~F.col("value").rlike(PLAIN_NUMBER)).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    return counted.withColumn("is_number", parse_number("value").isNotNull())
 
 
 def rejection_summary(raw: DataFrame) -> DataFrame:

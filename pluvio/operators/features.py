@@ -8,7 +8,7 @@ distributed aggregate (label counts, column moments), never a collect of rows.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pluvio.functions.weather import (
     temp_humidity_interaction,
     wind_humidity_effect,
 )
-from pluvio.schema import CLEAN_KEY, PREDICTORS
+from pluvio.schema import CLEAN_KEY, PREDICTORS, SEASONS
 from pluvio.sources.staging import staged
 
 ENHANCED_NUMERIC = PREDICTORS + (
@@ -40,6 +40,16 @@ def index_category(col: str, handle_invalid: str = "keep", out: str | None = Non
     )
 
 
+def index_season(df: DataFrame, handle_invalid: str = "keep") -> StringIndexerModel:
+    """Index of the season, as ``index_category`` numbers it; seasons absent from ``df`` come last.
+
+    So a one-hot block has the same width whatever part of the year ``df`` covers.
+    """
+    rows = dict(df.where(F.col("season").isin(*SEASONS)).groupBy("season").count().collect())
+    labels = sorted(SEASONS, key=lambda s: (-rows.get(s, 0), s))
+    return StringIndexerModel.from_labels(labels, inputCol="season", outputCol="season_idx", handleInvalid=handle_invalid)
+
+
 def one_hot(col: str, handle_invalid: str = "error", out: str | None = None) -> OneHotEncoder:
     """Sparse one-hot block with the last slot dropped.
 
@@ -71,18 +81,18 @@ def with_calendar_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def base_feature_stages(out: str = "features") -> list:
+def base_feature_stages(df: DataFrame, out: str = "features") -> list:
     """[four predictors, location one-hot (k - 1), season one-hot (3)], unscaled."""
     return [
         index_category("location", "error"),
-        index_category("season", "error"),
+        index_season(df, "error"),
         one_hot("location_idx", "error"),
         one_hot("season_idx", "error"),
         assemble_features([*PREDICTORS, "location_idx_vec", "season_idx_vec"], out),
     ]
 
 
-def scaled_numeric_feature_stages(out: str = "features") -> list:
+def scaled_numeric_feature_stages(df: DataFrame, out: str = "features") -> list:
     """[location one-hot (k), season one-hot (4), standardised predictors (4)].
 
     One-hot slots keep every known category and are not scaled; an unseen
@@ -90,7 +100,7 @@ def scaled_numeric_feature_stages(out: str = "features") -> list:
     """
     return [
         index_category("location", "keep"),
-        index_category("season", "keep"),
+        index_season(df),
         one_hot("location_idx"),
         one_hot("season_idx"),
         assemble_features(list(PREDICTORS), "_numeric"),
@@ -112,12 +122,12 @@ def calendar_feature_stages(out: str = "features") -> list:
     ]
 
 
-def enhanced_feature_stages(out: str = "features") -> list:
+def enhanced_feature_stages(df: DataFrame, out: str = "features") -> list:
     """[predictors, dew point, interactions, rainy-season flag, location mean
     pressure, location one-hot (k - 1), season one-hot (3)], unscaled."""
     return [
         index_category("location", "error"),
-        index_category("season", "error"),
+        index_season(df, "error"),
         one_hot("location_idx", "error"),
         one_hot("season_idx", "error"),
         assemble_features([*ENHANCED_NUMERIC, "location_idx_vec", "season_idx_vec"], out),

@@ -59,13 +59,15 @@ def valid_params(params: DataFrame) -> DataFrame:
 
 
 def linear_score(features: list[Column], coef: list, mean: list, std: list, intercept) -> Column:
-    """intercept + sum coef_i * (x_i - mean_i) / std_i, clamped at 0 (null in, null out)."""
+    """intercept + sum coef_i * (x_i - mean_i) / std_i, clamped at 0 (null in, null out).
+
+    A feature whose deviation is 0 never varied in training and adds nothing."""
     total = intercept if isinstance(intercept, Column) else F.lit(float(intercept))
     for x, c, m, s in zip(features, coef, mean, std):
         c = c if isinstance(c, Column) else F.lit(float(c))
         m = m if isinstance(m, Column) else F.lit(float(m))
         s = s if isinstance(s, Column) else F.lit(float(s))
-        total = total + c * (x - m) / s
+        total = total + F.when(s != 0, c * (x - m) / s).when(s == 0, 0.0)
     return F.when(total.isNotNull(), F.greatest(F.lit(0.0), total))
 
 
@@ -172,6 +174,16 @@ def batch_forecast(requests: DataFrame, params: DataFrame, dedupe: bool = True)
     )
 
 
+def forecast_from_export(requests: DataFrame, params: DataFrame) -> DataFrame:
+    """One answer per distinct request from one exported model (a one-row table), whatever version it asks for."""
+    parsed = parse_request_fields(requests.dropDuplicates(["request_id"]))
+    forecast = round_half_up(_score_by_columns([F.col(f"_x_{k}").cast("double") for k in LINEAR_FEATURES]), 2)
+    answers = parsed.crossJoin(F.broadcast(params)).select(
+        "request_id", "location", F.when(~F.col("_bad"), forecast).alias("forecast_mm"),
+        F.when(F.col("_bad"), "bad_input").alias("error"))
+    return answers.select("request_id", "location", "forecast_mm", forecast_level("forecast_mm").alias("level"), "error")
+
+
 def forecast_level_summary(answers: DataFrame) -> DataFrame:
     """Per model version (null kept) and outcome (level or error): requests."""
     outcome = F.coalesce(F.when(F.col("error").isNull(), F.col("level")), F.col("error"))

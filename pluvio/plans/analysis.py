@@ -65,6 +65,10 @@ def location_month_avg(spark: SparkSession, folder: str) -> DataFrame:
     return A.location_month_avg(clean_table(spark, folder))
 
 
+def location_month_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return A.location_month_matrix(clean_table(spark, folder))
+
+
 def monthly_rainfall_bars(spark: SparkSession, folder: str) -> DataFrame:
     return A.monthly_avg_rainfall(clean_table(spark, folder))
 

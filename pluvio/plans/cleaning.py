@@ -15,16 +15,18 @@ from pluvio.operators.cleaning import (
     judge_observations,
     rejected_observations,
     rejection_summary,
+    unusual_measure_texts,
 )
 from pluvio.functions.weather import season
 from pluvio.schema import CLEAN_KEY
-from pluvio.session import work_dir, write_mode
+from pluvio.plans.inputs import AUDIT, CLEAN_TABLES, TABLE, new_version
+from pluvio.session import work_dir
+from pluvio.sources.files import CSV_OPTIONS, read_raw_csv, write_json_row
 from pluvio.sources.tables import read_observations
 
 
-def write_clean_table(raw: DataFrame, path: str, replace: bool = False) -> dict:
-    """Cleans ``raw`` and writes the clean table to ``path`` in one job (replacing
-    an earlier table there only with ``replace``).
+def write_clean_table(raw: DataFrame, path: str, file_format: str = "parquet") -> dict:
+    """Cleans ``raw`` and writes the clean table to ``path``, a new folder, in one job.
 
     Returns the audit counts, gathered while writing through observed metrics,
     so the audit costs no extra scan.
@@ -45,7 +47,8 @@ def write_clean_table(raw: DataFrame, path: str, replace: bool = False) -> dict:
         .observe(after, F.count(F.lit(1)).alias("rows_out"))
         .withColumns({"month": F.month("date"), "season": season(F.month("date"))})
     )
-    clean.write.mode(write_mode(replace)).parquet(path)
+    options = CSV_OPTIONS if file_format == "csv" else {}
+    clean.write.format(file_format).options(**options).save(path)
     steps, out = before.get, after.get
     kept = steps["rows_in"] - steps["removed_missing"] - steps["removed_out_of_range"]
     return {
@@ -62,18 +65,15 @@ def clean_observations_query(spark: SparkSession, folder: str) -> DataFrame:
     for these raw files, with its step counts (rows in, removed per step, rows
     out) as JSON beside it; returns the table as written. Later analyses of the
     same raw files read the newest complete version."""
-    from pluvio.plans.inputs import new_clean_version
-    from pluvio.sources.files import write_json_row
-
-    path = new_clean_version(spark, folder)
-    audit = write_clean_table(read_observations(spark, folder), path)
-    write_json_row(spark, audit, audit_path(path))
-    return spark.read.parquet(path)
+    path = new_version(spark, folder, CLEAN_TABLES)
+    audit = write_clean_table(read_observations(spark, folder), f"{path}/{TABLE}")
+    write_json_row(spark, audit, f"{path}/{AUDIT}")
+    return spark.read.parquet(f"{path}/{TABLE}")
 
 
-def audit_path(clean_path: str) -> str:
-    """Where the step counts of a written clean table are kept, beside it."""
-    return f"{clean_path.rstrip('/')}_audit"
+def clean_csv(spark: SparkSession, delivery: str, path: str) -> dict:
+    """Cleans a CSV delivery of raw observations into the new CSV folder ``path``; returns the step counts."""
+    return write_clean_table(read_raw_csv(spark, delivery), path, "csv")
 
 
 def cleaning_audit_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +81,9 @@ def cleaning_audit_query(spark: SparkSession, folder: str) -> DataFrame:
     return clean_audit_counts(read_observations(spark, folder))
 
 
-def write_quarantine(raw: DataFrame, path: str, replace: bool = False) -> None:
-    """Writes every rejected raw row with its reason to ``path``, apart from the
-    clean table (replacing an earlier quarantine there only with ``replace``).
+def write_quarantine(raw: DataFrame, path: str) -> None:
+    """Writes every rejected raw row with its reason to ``path``, a new folder apart
+    from the clean table.
 
     The judged rows feed three branches (incomplete and out-of-range rows, the
     keepers, the repeats), so they are kept (memory, spilling to disk) for the
@@ -91,7 +91,7 @@ def write_quarantine(raw: DataFrame, path: str, replace: bool = False) -> None:
     """
     judged = judge_observations(number_rows(raw), extra=["_row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected_observations(raw, judged).write.mode(write_mode(replace)).parquet(path)
+        rejected_observations(raw, judged).write.parquet(path)
     finally:
         judged.unpersist()
 
@@ -106,3 +106,8 @@ def rejected_observations_query(spark: SparkSession, folder: str) -> DataFrame:
 def rejection_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected raw rows per cleaned location and reason."""
     return rejection_summary(read_observations(spark, folder))
+
+
+def unusual_measure_texts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure texts to mend at their source."""
+    return unusual_measure_texts(read_observations(spark, folder))

@@ -11,13 +11,18 @@ changed raw table has a new fingerprint, so it is cleaned again.
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.session import checkpoint_dir
-from pluvio.sources.tables import read_observations, table_path
+from pluvio.sources.tables import table_path
+
+# The number is that of the cleaning rules: raise it with any change to them, so that tables cleaned
+# by earlier rules are no longer read.
+CLEAN_TABLES = "clean_tables_2"
+TABLE, AUDIT = "table", "audit"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -37,45 +42,33 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:32]
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, f"{path}/_SUCCESS")
-    return fs.exists(hpath)
-
-
-def clean_versions_path(spark: SparkSession, folder: str) -> str:
-    """Folder holding the versions of the clean table of the raw observations in ``folder``."""
+def versions_path(spark: SparkSession, folder: str, kind: str) -> str:
+    """Folder holding the versions of what one job makes of the raw observations in ``folder``."""
     source = table_path(folder, "observations")
-    return f"{checkpoint_dir(spark)}/pluvio/clean_tables/{fingerprint(spark, source)}"
+    return f"{checkpoint_dir(spark)}/pluvio/{kind}/{fingerprint(spark, source)}"
 
 
-def new_clean_version(spark: SparkSession, folder: str) -> str:
-    """A fresh path for a new version of the clean table (never an existing one)."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{clean_versions_path(spark, folder)}/v{stamp}-{uuid.uuid4().hex[:12]}"
+def new_version(spark: SparkSession, folder: str, kind: str) -> str:
+    """A fresh path for a new version (never an existing one); once complete, it takes the place of earlier ones."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{versions_path(spark, folder, kind)}/v{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def latest_clean_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest complete version of the clean table, if any."""
-    base = clean_versions_path(spark, folder)
+def latest_version(spark: SparkSession, folder: str, kind: str, last_part: str) -> str | None:
+    """The newest complete version, if any. ``last_part`` is the table in it that its job writes last."""
+    base = versions_path(spark, folder, kind)
     fs, hpath = _hadoop_fs(spark, base)
     if not fs.exists(hpath):
         return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and not s.getPath().getName().endswith("_audit")),
-        reverse=True,
-    )
-    for name in names:
-        if _complete(spark, f"{base}/{name}"):
+    for name in sorted((s.getPath().getName() for s in fs.listStatus(hpath)), reverse=True):
+        if fs.exists(_hadoop_fs(spark, f"{base}/{name}/{last_part}/_SUCCESS")[1]):
             return f"{base}/{name}"
     return None
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean observation table derived from the raw observations in ``folder``."""
-    from pluvio.plans.cleaning import write_clean_table
+    from pluvio.plans.cleaning import clean_observations_query
 
-    path = latest_clean_version(spark, folder)
-    if path is None:
-        path = new_clean_version(spark, folder)
-        write_clean_table(read_observations(spark, folder), path)
-    return spark.read.parquet(path)
+    path = latest_version(spark, folder, CLEAN_TABLES, AUDIT)
+    return spark.read.parquet(f"{path}/{TABLE}") if path else clean_observations_query(spark, folder)

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from pluvio.operators import features as FT
 from pluvio.operators import models as M
 from pluvio.operators.evaluation import regression_metrics
-from pluvio.plans.inputs import clean_table
+from pluvio.plans.inputs import clean_table, latest_version, new_version
 from pluvio.schema import CLEAN_COLUMNS, LABEL, LINEAR_FEATURES
-from pluvio.session import work_dir
-from pluvio.sources.files import write_json_row
+from pluvio.operators.scoring import forecast_from_export
+from pluvio.sources.files import read_linear_params, read_metrics, write_json_row
+from pluvio.sources.tables import read_forecast_requests
+
+# What the jobs keep for later ones, and the parts of each.
+RIDGE_EXPORT, PARAMS, METRICS = "ridge_export", "model_params", "metrics"
+ELASTIC_NET, PIPELINE, SUMMARY = "elastic_net", "pipeline", "summary"
 
 
 def category_index_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,13 +34,13 @@ def enhanced_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def base_features(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_table(spark, folder)
-    model = FT.fit_features(FT.base_feature_stages(), clean)
+    model = FT.fit_features(FT.base_feature_stages(clean), clean)
     return FT.as_array(model.transform(clean), CLEAN_COLUMNS)
 
 
 def scaled_numeric_features(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_table(spark, folder)
-    model = FT.fit_features(FT.scaled_numeric_feature_stages(), clean)
+    model = FT.fit_features(FT.scaled_numeric_feature_stages(clean), clean)
     return FT.as_array(model.transform(clean), CLEAN_COLUMNS)
 
 
@@ -70,18 +75,17 @@ def ridge_feature_names(model: PipelineModel) -> list[str]:
     return list(LINEAR_FEATURES) + [f"location={label}" for label in indexer.labels]
 
 
-def export_linear_params(model: PipelineModel, path: str) -> dict:
-    """Writes the portable parameters of the seven numeric features as JSON."""
+def linear_params(model: PipelineModel) -> dict:
+    """The portable parameters of the seven numeric features."""
     scaler, lr = model.stages[3], model.stages[-1]
     n = len(LINEAR_FEATURES)
-    params = {
+    return {
         "coefficients": [float(c) for c in lr.coefficients.toArray()[:n]],
         "intercept": float(lr.intercept),
         "feature_names": list(LINEAR_FEATURES),
         "scaler_mean": [float(v) for v in scaler.mean.toArray()[:n]],
         "scaler_std": [float(v) for v in scaler.std.toArray()[:n]],
     }
-    return params
 
 
 def train_ridge_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,16 +93,23 @@ def train_ridge_export(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_table(spark, folder)
     model, train, test = fit_ridge(clean)
     metrics = regression_metrics(model.transform(test), LABEL).first()
-    out_dir = work_dir(spark, "train_ridge_export")
-    params = export_linear_params(model, out_dir)
-    write_json_row(spark, params, f"{out_dir}/model_params")
+    out_dir = new_version(spark, folder, RIDGE_EXPORT)
+    write_json_row(spark, linear_params(model), f"{out_dir}/{PARAMS}")
     rounded = {k: round(float(metrics[k]), 4) for k in ("mse", "rmse", "mae", "r2")}
-    write_json_row(spark, rounded, f"{out_dir}/metrics")
+    write_json_row(spark, rounded, f"{out_dir}/{METRICS}")
     n_train = train.count()
     row = (n_train, int(metrics["n"]), rounded["mse"], rounded["rmse"], rounded["mae"], rounded["r2"])
     return spark.createDataFrame([row], "n_train long, n_test long, mse double, rmse double, mae double, r2 double")
 
 
+def train_export_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains and exports the ridge model, then answers every forecast request from the exported files alone."""
+    train_ridge_export(spark, folder)
+    exported = latest_version(spark, folder, RIDGE_EXPORT, METRICS)
+    answers = forecast_from_export(read_forecast_requests(spark, folder), read_linear_params(spark, f"{exported}/{PARAMS}"))
+    return answers.crossJoin(F.broadcast(read_metrics(spark, f"{exported}/{METRICS}")))
+
+
 def ridge_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     model, _, _ = fit_ridge(clean_table(spark, folder))
     lr = model.stages[-1]
@@ -107,36 +118,29 @@ def ridge_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_elastic_net(clean: DataFrame) -> PipelineModel:
     """Elastic net on the scaled numeric features, fitted on all rows."""
-    return M.fit_pipeline(FT.scaled_numeric_feature_stages() + [M.elastic_net()], clean)
-
-
-def save_pipeline(model: PipelineModel, path: str, replace: bool = False) -> None:
-    """Saves a fitted pipeline to ``path``; with ``replace`` an earlier one there is
-    replaced, otherwise an existing path is an error."""
-    writer = model.write()
-    (writer.overwrite() if replace else writer).save(path)
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    return M.fit_pipeline(FT.scaled_numeric_feature_stages(clean) + [M.elastic_net()], clean)
 
 
 def train_elastic_net_save(spark: SparkSession, folder: str) -> DataFrame:
-    """Fits the elastic net on all clean rows, saves the pipeline, returns the training summary."""
-    clean = clean_table(spark, folder)
-    model = fit_elastic_net(clean)
-    save_pipeline(model, f"{work_dir(spark, 'train_elastic_net_save')}/pipeline")
+    """Fits the elastic net on all clean rows and saves the pipeline, which takes the place of
+    the one saved before; returns the training summary, which is kept beside it."""
+    model = fit_elastic_net(clean_table(spark, folder))
+    path = new_version(spark, folder, ELASTIC_NET)
+    model.save(f"{path}/{PIPELINE}")
     s = M.training_summary(model.stages[-1])
     row = (s["n_rows"], s["n_coefficients"], s["intercept"], s["rmse"], s["r2"])
-    return spark.createDataFrame([row], "n_rows long, n_coefficients int, intercept double, rmse double, r2 double")
+    summary = spark.createDataFrame([row], "n_rows long, n_coefficients int, intercept double, rmse double, r2 double")
+    summary.write.parquet(f"{path}/{SUMMARY}")
+    return summary
 
 
 def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Saves the fitted elastic-net pipeline, reloads it and predicts every clean row."""
+    """Predicts every clean row with the saved elastic-net pipeline; trains one only if none was ever saved."""
     clean = clean_table(spark, folder)
-    path = f"{work_dir(spark, 'score_saved_model')}/pipeline"
-    save_pipeline(fit_elastic_net(clean), path)
-    return load_pipeline(path).transform(clean).select(*CLEAN_COLUMNS, "prediction")
+    if latest_version(spark, folder, ELASTIC_NET, SUMMARY) is None:
+        train_elastic_net_save(spark, folder)
+    path = latest_version(spark, folder, ELASTIC_NET, SUMMARY)
+    return PipelineModel.load(f"{path}/{PIPELINE}").transform(clean).select(*CLEAN_COLUMNS, "prediction")
 
 
 FOREST_FEATURES = ("location", "temp", "humidity", "wind", "pressure", "_day", "_month", "_year")
@@ -159,7 +163,7 @@ def random_forest_report(spark: SparkSession, folder: str) -> DataFrame:
 def least_squares_seed_check(spark: SparkSession, folder: str, seeds=(42, 142)) -> DataFrame:
     """Least squares on the standardised first-notebook features under each split seed."""
     clean = clean_table(spark, folder)
-    indexed = FT.fit_features(FT.base_feature_stages("_base"), clean).transform(clean)
+    indexed = FT.fit_features(FT.base_feature_stages(clean, "_base"), clean).transform(clean)
     rows = []
     for seed in seeds:
         train, test = _split(indexed, 0.2, seed)
@@ -175,7 +179,7 @@ def least_squares_seed_check(spark: SparkSession, folder: str, seeds=(42, 142))
 def enhanced_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     """Least squares on the enhanced features: test metrics."""
     enhanced = FT.enhanced_observations(clean_table(spark, folder))
-    featured = FT.fit_features(FT.enhanced_feature_stages(), enhanced).transform(enhanced)
+    featured = FT.fit_features(FT.enhanced_feature_stages(enhanced), enhanced).transform(enhanced)
     train, test = _split(featured, 0.2, 42)
     model = M.fit_pipeline([M.least_squares()], train)
     te = regression_metrics(model.transform(test), LABEL).first()

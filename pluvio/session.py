@@ -66,12 +66,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/pluvio/{job}/{uuid.uuid4().hex}"
 
 
-def write_mode(replace: bool) -> str:
-    """Spark save mode: replace an existing target only when asked to; by default
-    writing to an existing path fails instead of deleting what is there."""
-    return "overwrite" if replace else "errorifexists"
-
-
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote stores."""
     if path.startswith("file:"):

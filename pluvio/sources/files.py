@@ -3,23 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvio.schema import MODEL_PARAMS_SCHEMA
-from pluvio.session import write_mode
-from pluvio.sources.tables import read_raw_csv
+from pluvio.schema import CLEAN_SCHEMA, MODEL_PARAMS_SCHEMA, RAW_SCHEMA
 
-__all__ = ["read_raw_csv", "write_csv", "write_json_row", "read_linear_params", "read_metrics"]
+# Every value is quoted and quotes are doubled, so that separators, backslashes, line breaks and outer
+# spaces survive. As values may span lines, a file is read by one task: keep deliveries in many files.
+CSV_OPTIONS = {
+    "header": True, "encoding": "UTF-8", "quoteAll": True, "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxCharsPerColumn": -1,
+}
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Writes a UTF-8 CSV folder with a header (replacing an earlier one only with ``replace``)."""
-    df.write.mode(write_mode(replace)).option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes a new folder of UTF-8 CSV files with headers."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
-def write_json_row(spark: SparkSession, values: dict, path: str, replace: bool = False) -> None:
-    """Writes one row of values as a JSON file folder (replacing an earlier one only with ``replace``)."""
-    spark.createDataFrame([values]).coalesce(1).write.mode(write_mode(replace)).json(path)
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw observations from CSV with a header, every value read as text.
+
+    Headers are lower-cased and stripped, then the known columns are selected by
+    name; columns the file lacks come back as nulls, so callers always see the
+    raw schema.
+    """
+    df = spark.read.options(**CSV_OPTIONS).csv(path)
+    df = df.toDF(*[c.strip().lower() for c in df.columns])
+    return df.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in RAW_SCHEMA.fields
+    ])
+
+
+def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A clean table that was written as CSV."""
+    return spark.read.schema(CLEAN_SCHEMA).options(**CSV_OPTIONS).csv(path)
+
+
+def write_json_row(spark: SparkSession, values: dict, path: str) -> None:
+    """Writes one row of values as a new folder of one JSON file."""
+    spark.createDataFrame([values]).coalesce(1).write.json(path)
 
 
 LINEAR_PARAMS_SCHEMA = T.StructType([f for f in MODEL_PARAMS_SCHEMA.fields if f.name not in ("model_version", "trained_at")])

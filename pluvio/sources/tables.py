@@ -8,7 +8,6 @@ Catalyst prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.schema import MEASURES, MODEL_PARAMS_SCHEMA, RAW_SCHEMA
@@ -58,21 +57,3 @@ def read_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
 def read_model_params(spark: SparkSession, folder: str) -> DataFrame:
     """Exported linear models, one row per version."""
     return spark.read.schema(MODEL_PARAMS_SCHEMA).parquet(table_path(folder, "model_params"))
-
-
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw observations from CSV with a header, every value read as text.
-
-    Headers are lower-cased and stripped, then the known columns are selected by
-    name; columns the file lacks come back as nulls, so callers always see the
-    raw schema.
-    """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    df = df.toDF(*[c.strip().lower() for c in df.columns])
-    cols = []
-    for field in RAW_SCHEMA.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pluvio.operators.cleaning import clean_observations
 from pluvio.schema import CLEAN_COLUMNS, CLEAN_KEY
-from pluvio.session import write_mode
 
 PARTITION = "obs_month"
 
@@ -35,10 +34,10 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
-def initial_load(spark: SparkSession, raw: DataFrame, table: str, replace: bool = False) -> None:
+def initial_load(spark: SparkSession, raw: DataFrame, table: str) -> None:
     """Writes the clean rows of ``raw`` as the table (replacing an earlier table
     there only with ``replace``)."""
-    _partitioned(clean_observations(raw)).write.mode(write_mode(replace)).partitionBy(PARTITION).parquet(table)
+    _partitioned(clean_observations(raw)).write.partitionBy(PARTITION).parquet(table)
 
 
 def is_merged(spark: SparkSession, log: str, batch: str) -> bool:

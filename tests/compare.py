@@ -32,6 +32,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, np.bool_):
         return bool(v)
+    if isinstance(v, (list, np.ndarray)):  # lists, as text with eight significant digits
+        return " ".join(f"{x:.8g}" if isinstance(x, float) else str(x) for x in map(_norm, np.ma.asarray(v, object).tolist()))
     return v
 
 

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pluvio.operators.cleaning import clean_audit_counts, clean_observations, rejected_observations
+from pluvio.plans.cleaning import clean_csv
 from pluvio.schema import RAW_SCHEMA
+from pluvio.sources.files import read_clean_csv, write_csv
 from pluvio.sources.tables import read_observations
 
 T0 = dt.datetime(2021, 3, 5, 10, 0, 0)
@@ -84,11 +86,26 @@ def test_clean_schema(spark, small_dir):
 
 def test_clean_job_reports_its_step_counts(spark, small_dir):
     from pluvio.plans import cleaning as plans
-    from pluvio.plans.inputs import latest_clean_version
+    from pluvio.plans.inputs import AUDIT, CLEAN_TABLES, latest_version
 
     table = plans.clean_observations_query(spark, small_dir)
-    path = latest_clean_version(spark, small_dir)
-    audit = spark.read.json(plans.audit_path(path)).first().asDict()
+    path = latest_version(spark, small_dir, CLEAN_TABLES, AUDIT)
+    audit = spark.read.json(f"{path}/{AUDIT}").first().asDict()
     want = plans.cleaning_audit_query(spark, small_dir).first().asDict()
     assert audit == want
     assert table.count() == want["rows_out"]
+
+
+def test_csv_files_keep_every_character(spark, tmp_path):
+    # Made-up names with everything that CSV could garble.
+    names = ["A,b", 'Say "hi"', "Back\\slash\\", "Tab\there", "Two\nlines", "Crlf\r\nline", "Đà Nẵng", "\tedge\t", '"', "#x", "O'neil"]
+    rows = [("2021-03-04", n, "5.1234567890123", "1e-7", "80", "10", "1010", "light") for n in names]
+    raw = raw_rows(spark, [*rows, rows[0], GOOD[:1] + (None,) + GOOD[2:], GOOD[:1] + ("",) + GOOD[2:]])
+    shuffled = raw.select(*reversed(raw.columns), F.lit("x").alias("station")).withColumnsRenamed({"date": " Date ", "location": "LOCATION"})
+    write_csv(shuffled, str(tmp_path / "delivery"))
+    counts = clean_csv(spark, str(tmp_path / "delivery"), str(tmp_path / "clean"))
+    got = read_clean_csv(spark, str(tmp_path / "clean"))
+    want = clean_observations(raw)
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == len(names)
+    assert counts == {"rows_in": 14, "removed_missing": 2, "removed_out_of_range": 0, "removed_duplicates": 1, "rows_out": 11}

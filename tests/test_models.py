@@ -77,20 +77,41 @@ def test_ridge_report_and_export(spark, small_dir):
     assert all(n.startswith("location=") for n in names[8:])
 
 
-def test_elastic_net_saves_and_reloads(spark, small_dir, tmp_path):
+def test_saved_pipeline_is_the_one_that_scores(spark, small_dir, monkeypatch):
     clean = clean_table(spark, small_dir)
-    model = modeling.fit_elastic_net(clean)
-    path = str(tmp_path / "pipeline")
-    modeling.save_pipeline(model, path)
-    modeling.save_pipeline(model, path, replace=True)
-    again = modeling.load_pipeline(path)
-    a = model.transform(clean).select("prediction").collect()
-    b = again.transform(clean).select("prediction").collect()
-    assert a == b
     summary = modeling.train_elastic_net_save(spark, small_dir).first()
+    locations = clean.select("location").distinct().count()
+    assert summary["n_rows"] == clean.count() and summary["n_coefficients"] == locations + 8
     assert 0 <= summary["r2"] <= 1
-    std = clean.agg(F.stddev_samp("rainfall_mm")).first()[0]
-    assert summary["rmse"] <= std
+    assert summary["rmse"] <= clean.agg(F.stddev_samp("rainfall_mm")).first()[0]
+    monkeypatch.setattr(modeling, "fit_elastic_net", None)  # scoring must not train
+    scored = modeling.score_saved_model(spark, small_dir)
+    error = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rainfall_mm")) ** 2))).first()[0]
+    assert scored.count() == clean.count() and error == pytest.approx(summary["rmse"])
+
+
+def test_absent_seasons_keep_their_slots(spark, small_dir):
+    summer = clean_table(spark, small_dir).where("season IN ('summer', 'winter')")
+    locations = summer.select("location").distinct().count()
+    for stages, width in ((FT.base_feature_stages, locations + 6), (FT.scaled_numeric_feature_stages, locations + 8)):
+        rows = FT.fit_features(stages(summer), summer).transform(summer)
+        assert {len(r["features"]) for r in rows.select("features").collect()} == {width}
+
+
+def test_forecasts_come_from_the_exported_files(spark, small_dir):
+    rows = modeling.train_export_forecast(spark, small_dir).toPandas()
+    assert rows["request_id"].is_unique and rows["error"].dropna().eq("bad_input").all()
+    assert (rows["forecast_mm"].isna() == rows["error"].notna()).all() and (rows["forecast_mm"].dropna() >= 0).all()
+    assert len(rows[["mse", "rmse", "mae", "r2"]].drop_duplicates()) == 1
+    path = modeling.latest_version(spark, small_dir, modeling.RIDGE_EXPORT, modeling.METRICS)
+    p = modeling.read_linear_params(spark, f"{path}/{modeling.PARAMS}").first()
+    assert p["feature_names"] == ["temperature_c", "humidity_pct", "wind_speed_kmh", "pressure_hpa", "day", "month", "year"]
+    values = modeling.read_forecast_requests(spark, small_dir).toPandas().drop_duplicates("request_id").set_index("request_id")
+    good = rows[rows["error"].isna()].set_index("request_id")["forecast_mm"]
+    for request, forecast in good.head(50).items():
+        x = [float(values.loc[request, name]) for name in p["feature_names"]]
+        terms = [c * (v - m) / s for c, v, m, s in zip(p["coefficients"], x, p["scaler_mean"], p["scaler_std"]) if s]
+        assert forecast == pytest.approx(max(0.0, p["intercept"] + sum(terms)), abs=0.0051)
 
 
 def test_least_squares_seeds_beat_mean(spark, small_dir):
@@ -103,7 +124,7 @@ def test_generic_linear_trainer_and_seed_stability(spark, small_dir):
     clean = clean_table(spark, small_dir)
     # Categories fitted on all rows first, as the first notebook does: a fitted
     # pipeline is a transformer and serves as a stage.
-    stages = [FT.fit_features(FT.base_feature_stages(), clean)]
+    stages = [FT.fit_features(FT.base_feature_stages(clean), clean)]
     report = M.seed_stability(clean, lambda df, seed: M.train_linear(df, stages, seed=seed)[2])
     rows = report.collect()
     assert [r["seed"] for r in rows] == [42, 142]
