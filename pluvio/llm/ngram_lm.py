@@ -181,7 +181,13 @@ def count_training_tokens(rows: DataFrame) -> tuple[Counts, int]:
     everything = counted.where("word < 0").agg(F.sum("count")).first()[0] or 0
     total, distinct, once, twice = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)),
                                              F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    top = words.orderBy(F.desc("count"), "word").limit(FREQUENT + 1).toPandas()
+    # Every task sends its own most frequent words, so words too rare to be chosen are left out first.
+    power, least, found = F.floor(F.log2("count")), 0, 0
+    for least, n in sorted(words.groupBy(power).count().collect(), reverse=True):
+        found += n
+        if found > FREQUENT:
+            break
+    top = words.where(power >= least).orderBy(F.desc("count"), "word").limit(FREQUENT + 1).toPandas()
     counted.unpersist()
     floor = float(top["count"].iloc[-1]) if len(top) > FREQUENT else 0.0
     top = top.iloc[:FREQUENT]
