@@ -142,3 +142,8 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
 def gauge_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Week-long or longer stretches without clean readings, per location."""
     return TS.reporting_gaps(clean_table(spark, folder), min_days=7)
+
+
+def filled_daily_rainfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rainfall per location without gaps."""
+    return TS.filled_daily_rainfall(clean_table(spark, folder))
