@@ -1,6 +1,11 @@
-"""Passages that repeat across documents, found by MinHash over paragraphs.
+"""Passages that repeat across documents, word for word or nearly so.
 
-Texts are cut into paragraphs where their content says so: after a sentence end, once
+Word for word: of the hashes of all short word windows, the smallest of each stretch is
+an anchor. Every passage of the least length has one, the same wherever it stands and
+whatever its punctuation. From an anchor that two documents share, the passage is
+followed word by word to both sides.
+
+Nearly so: by MinHash over paragraphs. Texts are cut into paragraphs where their content says so: after a sentence end, once
 the sentence has a few words. So a passage is cut alike wherever it stands. Paragraphs
 with the same shingles are one; others meet in the buckets of MinHash bands. Those that
 meet are compared exactly, and linked paragraphs form classes, of which the first
@@ -21,7 +26,7 @@ from pluvio.llm.graph import connected_components
 from pluvio.session import checkpoint_dir
 from pluvio.sources.staging import bounded, staged
 
-SENTENCE_WORDS = 4  # of a sentence that ends a paragraph
+ANCHOR_WORDS = 8
 BAND_ROWS = 2
 RECALL = 0.99  # at the least similarity
 CELL_ROWS = 500  # paragraphs of a bucket compared with as many others at a time
@@ -51,6 +56,35 @@ def sentence_stops(text: bytes) -> np.ndarray:
     return np.unique(np.cumsum(opens)[kinds == 2])
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each ``size`` words that follow each other."""
+    rolled = np.zeros(len(hashes) - size + 1, np.uint64)
+    for i in range(size):
+        rolled = mixed(rolled + hashes[i:len(hashes) - size + 1 + i])
+    return rolled
+
+
+def sliding(best: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """The minimum or maximum of each ``span`` values that follow each other."""
+    width = 1
+    while width < span:
+        step = min(width, span - width)
+        values = best(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def anchors(windows: np.ndarray, span: int) -> np.ndarray:
+    """Places of the values that are the smallest of some ``span`` neighbours."""
+    edge = np.zeros(span - 1, np.uint64)
+    lowest = np.concatenate([edge, sliding(np.minimum, windows, span), edge])
+    return np.flatnonzero(sliding(np.maximum, lowest, span) == windows)
+
+
 def paragraphs(text: bytes | None, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``starts, ends`` (in words), and ``shingles`` with the places where each paragraph's begin.
 
@@ -60,15 +94,13 @@ def paragraphs(text: bytes | None, shingle_words: int) -> tuple[np.ndarray, np.n
     none = np.zeros(0, np.int64)
     if len(words) < shingle_words:
         return none, none, none.astype(np.uint64), none
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    hashes = word_hashes(words)
     stops = sentence_stops(text)
-    ends = np.unique(np.append(stops[np.diff(stops, prepend=0) >= SENTENCE_WORDS], len(words)))
+    ends = np.unique(np.append(stops[np.diff(stops, prepend=0) >= shingle_words], len(words)))
     starts = np.concatenate([[0], ends[:-1]])
     long = ends - starts >= shingle_words
     starts, ends = starts[long], ends[long]
-    rolled = np.zeros(len(words) - shingle_words + 1, np.uint64)
-    for i in range(shingle_words):
-        rolled = mixed(rolled + hashes[i:len(hashes) - shingle_words + 1 + i])
+    rolled = window_hashes(hashes, shingle_words)
     counts = ends - starts - shingle_words + 1
     begins = np.cumsum(counts) - counts
     at = np.repeat(starts - begins, counts) + np.arange(counts.sum())
@@ -104,11 +136,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       shingle_words: int = 5, min_words: int = 20) -> DataFrame:
     """``id_col, start_word, end_word, kept_in``: a row for each passage that another document holds, too.
 
-    Paragraphs are linked at a Jaccard similarity of ``threshold`` over word shingles,
-    A-Z lower-cased. The occurrence with the smallest id is kept; the others are to be
-    removed, joined to passages where they follow each other. Passages below
+    Words are what stands between white space, A-Z lower-cased. Any ``min_words`` words
+    that two documents share are found, and paragraphs with a Jaccard similarity of
+    ``threshold`` over word shingles. The occurrence with the smallest id is kept; the
+    others are to be removed, joined to passages where they touch. Passages below
     ``min_words`` words are left alone: they are phrases, not copies. ``kept_in`` lists
-    the documents that keep the paragraphs. Repeats inside one document don't count, and
+    the documents that keep the parts. Repeats inside one document don't count, and
     rows with one id are one document. Rows with a null id or text have no passages.
     """
     checkpoint_dir(docs.sparkSession)
@@ -134,9 +167,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     placed = cuts.select("id", "start", "end", "code").join(classes, "code", "left").select(
         "id", "start", "end", F.coalesce("component", "code").alias("class"))
     shared = placed.groupBy("class").agg(F.min("id").alias("kept"), F.max("id").alias("last")).where("kept < last")
-    removed = placed.join(shared, "class").where("id != kept")
+    near = placed.join(shared, "class").where("id != kept").select("id", "start", "end", "kept")
+    removed = near.unionByName(_copied_words(rows, min_words))
     order = Window.partitionBy("id").orderBy("start", "end")
-    opens = F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True))
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > before, F.lit(True))
     runs = removed.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(order))
     return (
         runs.groupBy("id", "run")
@@ -146,6 +181,68 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
+def _copied_words(rows: DataFrame, min_words: int) -> DataFrame:
+    """``id, start, end, kept``: stretches of words that stand in document ``kept``, too, around each shared anchor.
+
+    Within a passage of ``min_words`` words or more, the next anchor or the end of the
+    passage is fewer than ``span`` words away, so each anchor carries as many words of
+    either side.
+    """
+    size = min(ANCHOR_WORDS, min_words)
+    span = min_words - size + 1
+    sides = np.concatenate([-np.arange(1, span), size + np.arange(span - 1)])  # nearest first
+
+    def mark(with_sides):
+        def marked(batches):
+            for batch in batches:
+                keys, codes, places, around = [], [], [], []
+                for key, text in enumerate(batch.column(1).to_pylist()):
+                    words = (text or b"").lower().split()
+                    if len(words) < min_words:
+                        continue
+                    hashes = word_hashes(words)
+                    windows = window_hashes(hashes, size)
+                    at = anchors(windows, span)
+                    keys.append(np.full(len(at), key))
+                    codes.append(windows[at].view(np.int64))
+                    if with_sides:
+                        edge = np.zeros(span, np.uint32)  # no word: other hashes are odd
+                        padded = np.concatenate([edge, hashes.astype(np.uint32) | np.uint32(1), edge])
+                        places.append(at)
+                        around.append(padded[at[:, None] + sides + span])
+                if not keys:
+                    continue
+                found = {"id": batch.column(0).take(pa.array(np.concatenate(keys))), "anchor": np.concatenate(codes)}
+                if with_sides:
+                    data = np.concatenate(around)
+                    begins = np.arange(len(data) + 1, dtype=np.int32) * (4 * len(sides))
+                    found["at"] = pa.array(np.concatenate(places), pa.int32())
+                    found["sides"] = pa.Array.from_buffers(
+                        pa.binary(), len(data), [None, pa.py_buffer(begins), pa.py_buffer(np.ascontiguousarray(data))])
+                yield pa.RecordBatch.from_pydict(found)
+        return marked
+
+    def follow(batches):
+        for batch in batches:
+            here, there = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(len(batch), 2, span - 1)
+                           for c in (batch.column(2), batch.column(3)))
+            alike = np.logical_and.accumulate((here == there) & (here != 0), axis=2).sum(axis=2)
+            at = batch.column(1).to_numpy()
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column(0), "start": pa.array(at - alike[:, 0], pa.int32()),
+                "end": pa.array(at + size + alike[:, 1], pa.int32()), "kept": batch.column(4)})
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    shared = staged(rows.mapInArrow(mark(False), f"id {id_type}, anchor long").groupBy("anchor")
+                    .agg(F.min("id").alias("kept"), F.max("id").alias("last")).where("kept < last").select("anchor", "kept"),
+                    "shared-anchors")
+    placed = staged(rows.mapInArrow(mark(True), f"id {id_type}, anchor long, at int, sides binary")
+                    .join(bounded(shared), "anchor"), "anchor-places")
+    first = placed.where("id = kept").groupBy("anchor").agg(F.min("sides").alias("kept_sides"))
+    return placed.where("id != kept").join(first, "anchor").select("id", "at", "sides", "kept_sides", "kept").mapInArrow(
+        follow, f"id {id_type}, start int, end int, kept {id_type}")
+
+
 def _similar_paragraphs(cuts: DataFrame, threshold: float) -> DataFrame:
     """Links between the codes of paragraphs that differ, but not by much."""
     bands = bands_for(threshold)

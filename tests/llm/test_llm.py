@@ -199,6 +199,19 @@ def test_repeated_passages(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_repeated_passages_need_no_whole_sentence(spark):
+    rng = random.Random(11)
+    words = [f"{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(2000)]
+
+    def own(n):
+        return " ".join(rng.sample(words, n))
+
+    stopped = f"{own(25)}. {own(8)}. {own(4)}. {own(25)}"
+    texts = [f"{own(30)} {passage} {own(40)}" for passage in (stopped,) for _ in range(2)]
+    got = {r["doc_id"]: tuple(r)[1:] for r in repeated_passages(documents(spark, texts)).collect()}
+    assert got == {1: (30, 92, [0])}
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", "<|turn|>\\", "<\\|body|>", None, "a\nb", "\\<|", "[/INST]<"]
     rows = [(c, i, role, [("text", t, None, None), ("image", None, "pic.png", 2)][: 1 + c]) for c in (0, 1)
