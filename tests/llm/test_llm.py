@@ -206,10 +206,11 @@ def test_repeated_passages_need_no_whole_sentence(spark):
     def own(n):
         return " ".join(rng.sample(words, n))
 
+    plain, short = own(60), own(20)
     stopped = f"{own(25)}. {own(8)}. {own(4)}. {own(25)}"
-    texts = [f"{own(30)} {passage} {own(40)}" for passage in (stopped,) for _ in range(2)]
+    texts = [f"{own(30)} {passage} {own(40)}" for passage in (plain, short, stopped) for _ in range(2)]
     got = {r["doc_id"]: tuple(r)[1:] for r in repeated_passages(documents(spark, texts)).collect()}
-    assert got == {1: (30, 92, [0])}
+    assert got == {1: (30, 90, [0]), 3: (30, 50, [2]), 5: (30, 92, [4])}
 
 
 def test_chat_round_trip(spark):
