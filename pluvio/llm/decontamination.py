@@ -1,20 +1,22 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
-Texts become templates: numbers, capitalised words and units turn into typed
-placeholders. Windows of template words are joined by their hashes. Where enough
-windows of a question lie in a document in line, what the placeholders stand for is
-compared: the same value of the question must stand for one value of the document
+Texts become templates: numbers, names (runs of capitalised words) and units turn into
+typed placeholders. Windows of template words are joined by their hashes. Where enough
+windows of a question lie in a document nearly in line, what the placeholders stand for
+is compared: the same value of the question must stand for one value of the document
 throughout. Only then is it the same question with other parameters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.sources.staging import staged
 
 WORD = r"[0-9]+(?:[.,][0-9]+)*|\p{L}+"
+CAPITALISED = r"\p{Ll}*+\p{Lu}\p{L}*"
+NAMED_WORD = rf"{CAPITALISED}(?:\s+{CAPITALISED})*|{WORD}"  # a run of names is one word
 NUMBER, NAME, UNIT = "#", "@", "%"
 # Units of measure, money and time, as they stand after numbers.
 UNITS = ("km", "cm", "mm", "kg", "mg", "lb", "lbs", "oz", "ml", "mph", "kmh", "km2", "usd", "eur", "gbp", "cents", "dollar",
@@ -36,45 +38,106 @@ def template_word(word: Column) -> Column:
 
 def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     """``id, words, at, window``: a row for the hash of each template window. ``words`` has the whole text."""
-    worded = texts.select(F.col(id_col).alias("id"), F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)).alias("words"))
+    worded = texts.select(F.col(id_col).alias("id"), F.regexp_extract_all(text_col, F.lit(NAMED_WORD), F.lit(0)).alias("words"))
     templates = worded.select("id", "words", F.transform("words", template_word).alias("template"))
     hashes = F.transform(F.sequence(F.lit(1), F.size("template") - (size - 1)),
                          lambda i: F.xxhash64(F.slice("template", i, size)))
     return templates.select("id", "words", F.posexplode(F.when(F.size("template") >= size, hashes)).alias("at", "window"))
 
 
+def word_place(words: str, at: str) -> Column:
+    """How many single words stand before word ``at``, which may follow runs of names."""
+    return F.size(F.regexp_extract_all(F.array_join(F.slice(words, F.lit(1), F.col(at)), " "), F.lit(WORD), F.lit(0)))
+
+
+def replaced(slot: Column, at_edge: Column) -> Column:
+    """What stands for what: word by word in runs of names of one length, else the whole run.
+
+    At the edge of a question, nobody can tell where a longer run begins or ends.
+    """
+    ours, theirs = F.split(slot["item_words"], " "), F.split(slot["words"], " ")
+    pairs = F.zip_with(ours, theirs, lambda a, b: F.struct(a.alias("item_words"), b.alias("words")))
+    whole = F.array(F.struct(slot["item_words"].alias("item_words"), slot["words"].alias("words")))
+    return F.when(F.size(ours) == F.size(theirs), pairs).when(~at_edge, whole).otherwise(F.slice(whole, 1, 0))
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            item_col: str = "item_id", item_text_col: str = "text", window_words: int = 8,
                            min_coverage: float = 0.5) -> DataFrame:
     """``id_col, item_col, at_word, coverage, verbatim``: a row for each question found in a document.
 
     A question counts if at least ``min_coverage`` of its windows lie in the document at
-    the same distance from each other, and its placeholders are replaced consistently.
-    ``at_word`` is where it starts, ``verbatim`` says that nothing was replaced. A question
-    that occurs several times in a document has a row for each. Null texts, and texts
-    shorter than a window, match nothing. Repeated questions and documents count once.
+    nearly the same distance from each other, so words may be added or left out between
+    them, and its placeholders are replaced consistently. A question shorter than a window
+    is one window of its own length; if most of it are placeholders, it counts only word for
+    word. ``at_word`` is where it starts, ``verbatim`` says that
+    nothing was replaced. A question that occurs several times in a document has a row for
+    each. Null texts, and texts without words, match nothing. Repeated questions and
+    documents count once.
 
     The hashes of the questions are written first, so Spark knows their size and
     broadcasts them while they are small; the documents are then not shuffled at all.
     """
-    known = staged(template_windows(benchmark, item_col, item_text_col, window_words).select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "window",
-        F.slice("words", F.col("at") + 1, window_words).alias("item_words")).distinct(), "benchmark-windows")
-    hashes = staged(known.select("window").distinct().coalesce(1), "benchmark-hashes")
-    found = staged(template_windows(docs, id_col, text_col, window_words).join(hashes, "window", "left_semi").select(
-        "id", "at", "window", F.slice("words", F.col("at") + 1, window_words).alias("words")), "benchmark-matches")
-    place = ["id", "item", "from"]
-    lined_up = found.join(known, "window").withColumn("from", F.col("at") - F.col("item_at"))
-    slots = F.filter(F.arrays_zip("item_words", "words"), lambda s: template_word(s["item_words"]).isin(NUMBER, NAME, UNIT))
+    lengths = benchmark.select(F.size(F.regexp_extract_all(item_text_col, F.lit(NAMED_WORD), F.lit(0))).alias("n"))
+    short = [r["n"] for r in lengths.where(F.col("n").between(1, window_words - 1)).distinct().collect()]
+
+    def windows_of(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
+        return template_windows(texts, key, text, size).withColumn("size", F.lit(size))
+
+    def all_windows(texts: DataFrame, key: str, text: str, whole: bool) -> DataFrame:
+        found = windows_of(texts, key, text, window_words)
+        for size in short:
+            more = windows_of(texts, key, text, size)
+            found = found.unionByName(more.where(F.size("words") == size) if whole else more)
+        return found
+
+    known = staged(all_windows(benchmark, item_col, item_text_col, True).select(
+        F.col("id").alias("item"), word_place("words", "at").alias("item_at"), "window", "size",
+        F.sequence("at", F.col("at") + F.col("size") - 1).alias("item_places"),
+        F.transform(F.slice("words", F.col("at") + 1, F.col("size")), lambda w: F.regexp_replace(w, r"\s+", " ")).alias("item_words")).distinct(), "benchmark-windows")
+    hashes = staged(known.select("window", "size").distinct().coalesce(1), "benchmark-hashes")
+    found = staged(all_windows(docs, id_col, text_col, False).join(hashes, ["window", "size"], "left_semi").select(
+        "id", word_place("words", "at").alias("at"), "window", "size",
+        F.transform(F.slice("words", F.col("at") + 1, F.col("size")), lambda w: F.regexp_replace(w, r"\s+", " ")).alias("words")).distinct(), "benchmark-matches")
     windows = known.groupBy("item").agg(F.countDistinct("item_at").alias("windows"))
-    covered = lined_up.groupBy(*place).agg(
-        (F.countDistinct("item_at")).alias("met"), F.bool_and(F.col("item_words") == F.col("words")).alias("verbatim"))
-    values = lined_up.select(*place, F.explode(slots).alias("slot")).groupBy(*place, "slot.item_words").agg(
-        F.min("slot.words").alias("low"), F.max("slot.words").alias("high"))
+    # A name at either end of a question may have run together with one beside it.
+    opening = F.element_at("item_places", 1) == 0
+    closing = F.element_at("item_places", -1) == F.col("windows") + F.col("size") - 2
+    led = opening & F.endswith(F.element_at("words", 1), F.concat(F.lit(" "), F.element_at("item_words", 1)))
+    followed = closing & F.startswith(F.element_at("words", -1), F.concat(F.element_at("item_words", -1), F.lit(" ")))
+    extra = F.size(F.split(F.element_at("words", 1), " ")) - F.size(F.split(F.element_at("item_words", 1), " "))
+    own = F.zip_with("words", F.sequence(F.lit(1), F.col("size")), lambda w, i: F.when(
+        (led & (i == 1)) | (followed & (i == F.col("size"))), F.element_at("item_words", i)).otherwise(w))
+    lined_up = (
+        found.join(known, ["window", "size"]).join(windows, "item")
+        .withColumn("from", F.col("at") - F.col("item_at") + F.when(led, extra).otherwise(0))
+        .withColumn("words", own).withColumn("opening", opening).withColumn("closing", closing)
+    )
+    slots = F.filter(F.arrays_zip("item_words", "words"), lambda s: template_word(s["item_words"]).isin(NUMBER, NAME, UNIT))
+    telling = (F.col("size") == window_words) | (F.size(slots) * 2 <= F.col("size")) | (F.col("item_words") == F.col("words"))
+    # Neighbouring distances are one place; of a window that fits at several, the distance that most windows share counts.
+    by_distance = Window.partitionBy("id", "item").orderBy("from")
+    apart = F.col("from") - F.lag("from").over(by_distance) > F.least(F.lit(window_words), F.col("windows") / 2)
+    place = ["id", "item", "place"]
+    best = Window.partitionBy(*place, "item_at").orderBy(F.desc("in_line"), "from")
+    placed = (
+        lined_up.where(telling).withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        .withColumn("place", F.sum("apart").over(by_distance))
+        .withColumn("in_line", F.count(F.lit(1)).over(Window.partitionBy("id", "item", "from")))
+        .withColumn("rank", F.row_number().over(best)).where("rank = 1")
+    )
+    # So many windows an unbroken stretch of as many words would have: a word put in between breaks windows, but hides no words.
+    met = F.size(F.array_distinct(F.flatten(F.collect_list("item_places")))) - F.first("size") + 1
+    covered = placed.groupBy(*place).agg(
+        (met / F.first("windows")).alias("coverage"), F.min_by("from", "item_at").alias("at_word"),
+        (F.bool_and(F.col("item_words") == F.col("words")) & (F.min("from") == F.max("from"))).alias("verbatim"))
+    pairs = F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("item_words"), b.alias("words")))
+    told = F.transform(pairs, lambda s, i: F.when(template_word(s["item_words"]).isin(NUMBER, NAME, UNIT), replaced(
+        s, (F.col("opening") & (i == 0)) | (F.col("closing") & (i == F.col("size") - 1)))))
+    values = placed.select(*place, F.explode(F.flatten(F.filter(told, F.isnotnull))).alias("slot")).groupBy(
+        *place, "slot.item_words").agg(F.min("slot.words").alias("low"), F.max("slot.words").alias("high"))
     torn = values.where("low != high").select(*place).distinct()
-    coverage = F.col("met") / F.col("windows")
     return (
-        covered.join(windows, "item").where(coverage >= min_coverage).join(torn, place, "left_anti")
-        .select(F.col("id").alias(id_col), F.col("item").alias(item_col), F.col("from").alias("at_word"),
-                coverage.alias("coverage"), "verbatim")
+        covered.where(F.col("coverage") >= min_coverage).join(torn, place, "left_anti")
+        .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "at_word", "coverage", "verbatim")
     )

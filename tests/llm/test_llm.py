@@ -175,6 +175,17 @@ def test_contaminated_documents(spark):
     assert contaminated_documents(documents(spark, texts), items.limit(0)).count() == 0
 
 
+def test_contaminated_documents_with_other_lengths(spark):
+    question = "If Anna buys 12 apples for 3 dollars each, how much does Anna pay in all for the 12 apples today"
+    rng = random.Random(12)
+    changed = [question.replace("Anna", "Mary Ann"), question.replace("how much", "how very much"), "so who wrote the blue book then"]
+    texts = [f"{sentence(rng)} {t} {sentence(rng)}" for t in changed] + [f"Word {question} Word"] + odd_texts()
+    items = spark.createDataFrame([(7, question), (9, "who wrote the blue book")], "item_id long, text string")
+    got = contaminated_documents(documents(spark, texts), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["at_word"]) for r in got) == [(0, 7, 12), (1, 7, 12), (2, 9, 13), (3, 7, 1)]
+    assert [r["verbatim"] for r in got if r["doc_id"] == 3] == [True]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(9)
     centres = rng.standard_normal((12, 16))
