@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.decontamination import contaminated_documents
 from pluvio.llm.language_id import identify_language, train_language_model
+from pluvio.llm.merkle_manifest import merkle_manifest, row_digest
 from pluvio.llm.mixing import mix_sources
 from pluvio.llm.ngram_lm import score_texts
 from pluvio.llm.passage_dedup import repeated_passages as find_repeated_passages
@@ -87,3 +88,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of all documents that an earlier document holds, too."""
     return find_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, and which of them it still verifies after a delivery that lost line breaks.
+
+    Half of the documents, chosen by CRC-32 of the id, are delivered without their line breaks.
+    """
+    def leaf(text):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    text, joined = F.col("text"), F.replace("text", F.lit("\n"), F.lit(""))
+    damaged = (fold("doc_id", 2) == 0) & F.contains("text", F.lit("\n"))
+    leaves = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "source", leaf(text).alias("leaf"),
+                                                           F.when(damaged, leaf(joined)).alias("changed"))
+    proofs = merkle_manifest(leaves.withColumn("delivered", F.coalesce("changed", "leaf")))
+    return proofs.withColumnRenamed("id", "doc_id")
