@@ -12,9 +12,11 @@ from pluvio.llm.language_id import identify_language, train_language_model
 from pluvio.llm.merkle_manifest import merkle_manifest, row_digest
 from pluvio.llm.mixing import mix_sources
 from pluvio.llm.ngram_lm import score_texts
+from pluvio.llm.page_text import extract_text
 from pluvio.llm.passage_dedup import repeated_passages as find_repeated_passages
 from pluvio.llm.secret_scan import scan_secrets, span_digests
 from pluvio.llm.simhash import simhash_components
+from pluvio.llm.source_divergence import source_divergence
 from pluvio.llm.token_counts import token_counts
 from pluvio.llm.vector_dedup import vector_components
 
@@ -104,3 +106,13 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
                                                            F.when(damaged, leaf(joined)).alias("changed"))
     proofs = merkle_manifest(leaves.withColumn("delivered", F.coalesce("changed", "leaf")))
     return proofs.withColumnRenamed("id", "doc_id")
+
+
+def vocabulary_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of all documents depart from each other, and by which terms."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read_table(spark, folder, "pages"))
