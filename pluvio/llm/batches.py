@@ -11,6 +11,18 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 
+ROWS = 256  # texts held as Python objects at a time
+
+
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of ROWS rows. After the last one, Arrow's free memory goes back to the system: a
+    worker lives on for later tasks."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: str, start: Callable[[], Callable],
               binary: bool = False, extra: tuple = ()) -> DataFrame:
     """One row per input row: its id, the ``extra`` columns, and the ``fields`` computed from its text.
@@ -31,7 +43,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: str, start: C
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
-        for batch in batches:
+        for batch in portions(batches):
             values = function(batch.column(0).to_pylist())
             columns = [*batch.columns[1:], *[pa.array(v, t) for v, t in zip(values, types, strict=True)]]
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -49,7 +61,7 @@ def change_batches(docs: DataFrame, text_col: str, start: Callable[[], Callable]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
-        for batch in batches:
+        for batch in portions(batches):
             yield function(batch, at, batch.column(at).to_pylist())
 
     return docs.mapInArrow(run, docs.schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.llm.batches import change_batches, map_texts
+from pluvio.llm.batches import change_batches, map_texts, portions
 from pluvio.sources.staging import staged
 
 BUCKETS = 1 << 16
@@ -106,7 +106,7 @@ def document_frequencies(docs: DataFrame, text_col: str) -> tuple[int, np.ndarra
     """Texts, and texts that hold each bucket, over all rows: one sum per task, BUCKETS numbers each."""
     def count(batches):
         texts, holds = 0, np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             for text in batch.column(0).to_pylist():
                 texts += 1
                 holds += gram_counts(text) > 0

@@ -63,17 +63,24 @@ def _sum_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_terms(sums: DataFrame, min_documents: int) -> DataFrame:
-    """``lang, part``: the terms that at least ``min_documents`` documents of a language hold."""
-    kept, before = None, None
-    for level in (*PREFIX_BYTES, WHOLE):
-        rows = sums.where(F.col("level") == level).select("lang", "part", "documents")
-        if kept is not None:
-            longer = kept.toDF("kept_lang", "kept_part")
-            extends = F.substring("part", 1, before) == F.col("kept_part")
-            rows = rows.join(longer, (F.col("lang") == F.col("kept_lang")) & extends, "left_semi")
-        enough = rows.groupBy("lang", "part").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents)
-        kept, before = staged(enough.select("lang", "part"), "frequent-prefixes"), level
-    return kept
+    """``lang, source, part, n``: occurrences of the terms that at least ``min_documents`` documents of a language hold."""
+    def enough(rows):
+        summed = rows.groupBy("lang", "part").agg(F.sum("documents").alias("documents"))
+        return staged(summed.where(F.col("documents") >= min_documents).select("lang", "part"), "frequent-prefixes")
+
+    def extending(level):
+        rows = sums.where(F.col("level") == level)
+        if not before:
+            return rows
+        known = F.substring("part", 1, before) == F.col("kept_part")
+        return rows.join(kept.toDF("kept_lang", "kept_part"), (F.col("lang") == F.col("kept_lang")) & known, "left_semi")
+
+    kept, before = None, 0
+    for level in PREFIX_BYTES:
+        kept, before = enough(extending(level)), level
+    terms = staged(extending(WHOLE).groupBy("lang", "source", "part").agg(
+        F.sum("documents").alias("documents"), F.sum("occurrences").alias("n")), "term-counts")
+    return terms.join(enough(terms), ["lang", "part"], "left_semi").drop("documents")
 
 
 def share(count: str, total: str, terms: str) -> Column:
@@ -114,11 +121,10 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     texts = docs.select(columns[0].cast("binary").alias("text"), columns[1].alias("lang"), columns[2].alias("source"))
     sums = staged(texts.mapInArrow(_sum_levels, "lang string, source string, level int, part binary, documents long, "
                                                 "occurrences long"), "term-sums")
-    kept = frequent_terms(sums, min_documents)
-    counts = staged(sums.where(F.col("level") == WHOLE).join(kept, ["lang", "part"], "left_semi")
-                    .groupBy("lang", "source", "part").agg(F.sum("occurrences").alias("n")), "term-counts")
+    counts = staged(frequent_terms(sums, min_documents), "frequent-terms")
+    overall = staged(counts.groupBy("lang", "part").agg(F.sum("n").alias("lang_n")), "language-terms")
 
-    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
+    sizes = overall.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = staged(
         sums.where(F.col("level") == GROUP).select("lang", "source").distinct()
@@ -138,7 +144,6 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
         others.withColumn("value", F.lit(0).cast("long")).unionByName(compared).where("source != item")
         .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")).withColumn("part", F.lit("pair")))
 
-    overall = counts.groupBy("lang", "part").agg(F.sum("n").alias("lang_n"))
     usual = overall.join(languages, "lang").join(sizes, "lang").select(
         "lang", "part", share("lang_n", "lang_total", "terms").alias("usual"))
     terms = shared.join(usual, ["lang", "part"]).where("share > usual").select(
