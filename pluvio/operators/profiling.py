@@ -7,12 +7,14 @@ rows and aggregate once per column, so adding columns adds groups, not scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from pluvio.functions.weather import exact_ratio
 from pluvio.schema import MEASURES
+from pluvio.session import checkpoint_dir
+from pluvio.sources.staging import staged
 
 PROFILE_COLUMNS = MEASURES + ("month",)
 
@@ -93,24 +95,70 @@ def numeric_long(df: DataFrame, cols=None) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def value_counts(long: DataFrame) -> DataFrame:
+    """(column_name, value, n): how often each value occurs in each column."""
+    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def exact_quantiles(counts: DataFrame, shares=(0.25, 0.5, 0.75)) -> DataFrame:
+    """(column_name, q): interpolated quantiles from ``value_counts`` rows, one per share.
+
+    The quantile at p lies at position p * (n - 1) among a column's sorted values.
+    The counts are range-partitioned by column and value. Each partition's rows are
+    summed into an offset, so that every value knows the positions it fills, and only
+    the values at the wanted positions are kept. However many different values a column has,
+    no task holds more than its part of them; only one sum per column and partition is
+    gathered.
+    """
+    spark = counts.sparkSession
+    checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
+        counts.repartitionByRange(parts, "column_name", "value")
+        .withColumn("_part", F.spark_partition_id()).checkpoint())
+    sums = placed.groupBy("column_name", "_part").agg(F.sum("n").alias("_in_part"))
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.withColumns({
+        "_start": F.coalesce(F.sum("_in_part").over(earlier), F.lit(0)),
+        "_total": F.sum("_in_part").over(Window.partitionBy("column_name"))})
+    wanted = starts.select("*", F.posexplode(F.array(*[F.lit(float(p)) for p in shares])).alias("_i", "_share")).withColumn(
+        "_at", F.col("_share") * (F.col("_total") - 1))
+    # A partition is read again only for the positions that fall into it.
+    floor, above = F.floor("_at"), F.ceil("_at")
+    inside = wanted.where((above >= F.col("_start")) & (floor < F.col("_start") + F.col("_in_part")))
+    within = Window.partitionBy("column_name", "_part").orderBy("value")
+    filled = placed.withColumn("_upto", F.sum("n").over(within))
+    last = F.col("_start") + F.col("_upto")
+    first = last - F.col("n")
+    hits = filled.join(F.broadcast(inside), ["column_name", "_part"]).where((above >= first) & (floor < last))
+    # Of the two neighbours, a value may be the lower, the upper, or both.
+    lower = F.max(F.when((floor >= first) & (floor < last), F.col("value")))
+    upper = F.max(F.when((above >= first) & (above < last), F.col("value")))
+    found = hits.groupBy("column_name", "_i", "_at").agg(lower.alias("_lower"), upper.alias("_upper"))
+    quantile = F.col("_lower") + (F.col("_upper") - F.col("_lower")) * (F.col("_at") - F.floor("_at"))
+    ordered = F.array_sort(F.collect_list(F.struct("_i", quantile.alias("q"))))
+    return found.groupBy("column_name").agg(F.transform(ordered, lambda x: x["q"]).alias("_q"))
+
+
 def numeric_profile(df: DataFrame, cols=PROFILE_COLUMNS) -> DataFrame:
     """Per numeric column: min, max, mean, median, mode (smallest on ties),
     exact interpolated quartiles, iqr, sample variance and deviation.
 
-    Exact percentiles and the mode keep one counter per distinct value of a
-    column (not per row); measurement resolution bounds that number.
+    Rows are first counted by value; the mode is the greatest of these counts and the
+    quartiles are found by rank among them, so no buffer grows with the different values.
     """
     long = numeric_long(df, cols)
     v = F.col("value")
-    stats = long.groupBy("column_name").agg(
+    counts = staged(value_counts(long), "value-counts")
+    modes = counts.groupBy("column_name").agg(F.max_by(v, F.struct("n", -v)).alias("mode"))
+    moments = long.groupBy("column_name").agg(
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.avg(v).alias("mean"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
-        F.mode(v, deterministic=True).alias("mode"),
         F.var_samp(v).alias("variance"),
         F.stddev_samp(v).alias("std"),
     )
+    stats = moments.join(modes, "column_name").join(exact_quantiles(counts), "column_name")
     return stats.select(
         "column_name", "min", "max", "mean",
         F.col("_q")[1].alias("median"), "mode",
@@ -181,8 +229,7 @@ def correlation_matrix(df: DataFrame, cols=MEASURES) -> DataFrame:
 
 def boxplot_fences(df: DataFrame, cols=PROFILE_COLUMNS, whis: float = 1.5) -> DataFrame:
     """Per column: exact quartiles and the whisker fences q1 - whis*iqr, q3 + whis*iqr."""
-    long = numeric_long(df, cols)
-    q = long.groupBy("column_name").agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
+    q = staged(exact_quantiles(value_counts(numeric_long(df, cols))), "box-quartiles")
     q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
     return q.select(
         "column_name", q1.alias("q1"), med.alias("median"), q3.alias("q3"),
