@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +161,11 @@ def test_grouped_and_profile_quantiles_rank_rule(spark, small_dir):
         assert row["n"] == len(values)
         for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
             assert _rank_ok(values, row[name], p, max(1, 0.001 * len(values))), (col, name)
+
+
+def test_exact_quantiles_of_values_that_all_differ(spark):
+    values = spark.range(20_001).select((F.sqrt("id") * 7).alias("a"), F.when(F.col("id") < 4, -F.col("id")).alias("b"))
+    counts = P.value_counts(P.numeric_long(values, ["a", "b"]))
+    got = dict(P.exact_quantiles(counts, (0.0, 0.25, 0.5, 0.9999, 1.0)).collect())
+    assert np.allclose(got["a"], np.quantile(np.sqrt(np.arange(20_001)) * 7, (0.0, 0.25, 0.5, 0.9999, 1.0)), rtol=1e-12)
+    assert np.allclose(got["b"], [-3.0, -2.25, -1.5, -0.0003, 0.0], atol=1e-12)
