@@ -23,6 +23,7 @@ from pluvio.plans.inputs import AUDIT, CLEAN_TABLES, TABLE, new_version
 from pluvio.session import work_dir
 from pluvio.sources.files import CSV_OPTIONS, read_raw_csv, write_json_row
 from pluvio.sources.tables import read_observations
+from pluvio.sources.versions import fresh_version
 
 
 def write_clean_table(raw: DataFrame, path: str, file_format: str = "parquet") -> dict:
@@ -72,8 +73,9 @@ def clean_observations_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_csv(spark: SparkSession, delivery: str, path: str) -> dict:
-    """Cleans a CSV delivery of raw observations into the new CSV folder ``path``; returns the step counts."""
-    return write_clean_table(read_raw_csv(spark, delivery), path, "csv")
+    """Cleans a CSV delivery of raw observations into a clean CSV table, which takes the place of any earlier one
+    under ``path``; returns the step counts."""
+    return write_clean_table(read_raw_csv(spark, delivery), fresh_version(path), "csv")
 
 
 def cleaning_audit_query(spark: SparkSession, folder: str) -> DataFrame:

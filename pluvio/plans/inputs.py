@@ -11,13 +11,12 @@ changed raw table has a new fingerprint, so it is cleaned again.
 from __future__ import annotations
 
 import hashlib
-import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.session import checkpoint_dir
 from pluvio.sources.tables import table_path
+from pluvio.sources.versions import fresh_version, hadoop_fs, newest_version
 
 # The number is that of the cleaning rules: raise it with any change to them, so that tables cleaned
 # by earlier rules are no longer read.
@@ -25,15 +24,9 @@ CLEAN_TABLES = "clean_tables_2"
 TABLE, AUDIT = "table", "audit"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files under ``path``: names, sizes and modification times."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     files = fs.listFiles(hpath, True)
     parts = [path]
     while files.hasNext():
@@ -50,20 +43,12 @@ def versions_path(spark: SparkSession, folder: str, kind: str) -> str:
 
 def new_version(spark: SparkSession, folder: str, kind: str) -> str:
     """A fresh path for a new version (never an existing one); once complete, it takes the place of earlier ones."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{versions_path(spark, folder, kind)}/v{stamp}-{uuid.uuid4().hex[:12]}"
+    return fresh_version(versions_path(spark, folder, kind))
 
 
 def latest_version(spark: SparkSession, folder: str, kind: str, last_part: str) -> str | None:
     """The newest complete version, if any. ``last_part`` is the table in it that its job writes last."""
-    base = versions_path(spark, folder, kind)
-    fs, hpath = _hadoop_fs(spark, base)
-    if not fs.exists(hpath):
-        return None
-    for name in sorted((s.getPath().getName() for s in fs.listStatus(hpath)), reverse=True):
-        if fs.exists(_hadoop_fs(spark, f"{base}/{name}/{last_part}/_SUCCESS")[1]):
-            return f"{base}/{name}"
-    return None
+    return newest_version(spark, versions_path(spark, folder, kind), last_part)
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.schema import CLEAN_SCHEMA, MODEL_PARAMS_SCHEMA, RAW_SCHEMA
+from pluvio.sources.staging import staged
+from pluvio.sources.versions import newest_version
 
 # Every value is quoted and quotes are doubled, so that separators, backslashes, line breaks and outer
 # spaces survive. As values may span lines, a file is read by one task: keep deliveries in many files.
@@ -21,24 +23,41 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).csv(path)
 
 
+def _column_places(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """(header_file, one place per raw column) for every file of a delivery, and the number of columns of the widest."""
+    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    numbered = lines.select(F.col("_metadata.file_path").alias("header_file"), "value", F.monotonically_increasing_id().alias("line"))
+    headers = staged(numbered.groupBy("header_file").agg(F.min_by("value", "line").alias("header")), "csv-headers")
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    options = {k: str(CSV_OPTIONS[k]) for k in ("quote", "escape")}
+    cells = F.from_csv("header", ", ".join(f"_{i} string" for i in range(width)), options)
+    names = F.transform(F.array(*[cells[f"_{i}"] for i in range(width)]),
+                        lambda name: F.lower(F.regexp_replace(name, r"^[\s\x{FEFF}]+|\s+$", "")))
+    places = headers.select("header_file", names.alias("names")).select(
+        "header_file", *[(F.array_position("names", f.name) - 1).cast("int").alias(f"{f.name}_place") for f in RAW_SCHEMA.fields])
+    return places, width
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw observations from CSV with a header, every value read as text.
+    """Raw observations from CSV files with headers, every value read as text.
 
-    Headers are lower-cased and stripped, then the known columns are selected by
-    name; columns the file lacks come back as nulls, so callers always see the
-    raw schema.
+    Each file is read by its own header: the order of its columns, other columns, and the
+    case and outer spaces of names don't matter. Columns that a file lacks are null.
     """
-    df = spark.read.options(**CSV_OPTIONS).csv(path)
-    df = df.toDF(*[c.strip().lower() for c in df.columns])
-    return df.select(*[
-        (F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in RAW_SCHEMA.fields
-    ])
+    places, width = _column_places(spark, path)
+    cells = [f"_{i}" for i in range(width)]
+    rows = spark.read.schema(", ".join(f"{c} string" for c in cells)).options(**CSV_OPTIONS).csv(path)
+    placed = rows.select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file")).join(
+        places, F.col("file") == F.col("header_file"))
+    return placed.select(*[F.get("cells", F.col(f"{f.name}_place")).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A clean table that was written as CSV."""
-    return spark.read.schema(CLEAN_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    """The newest clean table that was written as CSV under ``path``."""
+    newest = newest_version(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no clean table under {path}")
+    return spark.read.schema(CLEAN_SCHEMA).options(**CSV_OPTIONS).csv(newest)
 
 
 def write_json_row(spark: SparkSession, values: dict, path: str) -> None:

@@ -109,3 +109,16 @@ def test_csv_files_keep_every_character(spark, tmp_path):
     assert got.schema.simpleString() == want.schema.simpleString()
     assert sorted(got.collect()) == sorted(want.collect()) and got.count() == len(names)
     assert counts == {"rows_in": 14, "removed_missing": 2, "removed_out_of_range": 0, "removed_duplicates": 1, "rows_out": 11}
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    delivery, clean = str(tmp_path / "delivery"), str(tmp_path / "clean")
+    first = raw_rows(spark, [GOOD, ("2021-03-05", "Hue", "3", "21", "70", "4", "1011", "light")])
+    second = raw_rows(spark, [("2021-03-06", "Vinh", "4", "22", "71", "5", "1012", "light")])
+    write_csv(first, f"{delivery}/a")
+    write_csv(second.select(F.lit("x").alias("station"), *reversed(second.columns)).withColumnRenamed("date", "DATE "), f"{delivery}/b")
+    clean_csv(spark, f"{delivery}/*", clean)
+    want = clean_observations(first.unionByName(second))
+    assert sorted(read_clean_csv(spark, clean).collect()) == sorted(want.collect()) and want.count() == 3
+    clean_csv(spark, f"{delivery}/b", clean)
+    assert [r["location"] for r in read_clean_csv(spark, clean).collect()] == ["Vinh"]
