@@ -1,55 +1,34 @@
 """Daily per-location summaries maintained from the observation stream.
 
-A reading is on time when it arrives before midnight (UTC) starting the eighth
-day after its date; late readings go to a side output. On-time readings are
-cleaned and de-duplicated on their clean values (state keyed by the whole
-clean row, so it spreads over all partitions however busy one day is); each
-(location, day) then keeps only running counts, sums and extremes in the
-checkpointed state. The watermark follows
-``received_at`` (the arrival order) of valid readings, so a day closes once arrivals pass its
-deadline: the summary is emitted once and the state dropped. Dates written in
-the future do not move the watermark. It trails the newest arrival by DISORDER, so
-deliveries that tie or overlap lose nothing.
+A reading is on time when it arrives before midnight (UTC) starting the eighth day after
+its date. A day closes once the newest arrival has passed that deadline: its readings are
+de-duplicated and summed up, and the summary is written once. Every reading with a date is
+used in exactly one place: valid ones that are on time count in the summary of their day,
+and what comes late, or after its day was closed because deliveries were out of order, goes
+to the late output. Dates in the future close no day.
+
+The readings of open days are kept beside the stream's checkpoint, sorted by date, so that
+only the parts of files with days that close are read again. Each batch ends by
+writing how far days are closed. A batch that is repeated after a failure starts from what
+the batches before it wrote, and gives the same result.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.storagelevel import StorageLevel
 
 from pluvio.functions.parsing import utc_date
+from pluvio.operators.analytics import daily_location_summary
 from pluvio.operators.cleaning import judge_observations
-from pluvio.shipping import ship_by_value
-from pluvio.schema import CLEAN_KEY, RAW_COLUMNS, RAW_SCHEMA
-from pluvio.streaming.sinks import write_batch
+from pluvio.schema import CLEAN_KEY, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from pluvio.streaming.sinks import read_batches, write_batch
 
 LATENESS_DAYS = 7
-DISORDER = "2 days"  # how far behind the newest arrival a delivery may be
-DAY_MS = 86_400_000
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("location", T.StringType(), True),
-        T.StructField("date", T.DateType(), True),
-        T.StructField("readings", T.LongType(), True),
-        T.StructField("mean_rain", T.DoubleType(), True),
-        T.StructField("max_rain", T.DoubleType(), True),
-        T.StructField("min_temp", T.DoubleType(), True),
-        T.StructField("max_temp", T.DoubleType(), True),
-        T.StructField("mean_humidity", T.DoubleType(), True),
-    ]
-)
-
-# Running figures of one (location, day), kept until the day closes.
-STATE_SCHEMA = (
-    "readings long, rain_sum double, rain_max double, temp_min double, temp_max double, humidity_sum double"
-)
+READINGS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields if f.name in CLEAN_KEY) + ", batch_id long"
+PROGRESS = "closed_to date, batch_id long"
 
 
 def on_time_condition(lateness_days: int = LATENESS_DAYS):
@@ -57,69 +36,52 @@ def on_time_condition(lateness_days: int = LATENESS_DAYS):
     return utc_date("received_at") <= F.date_add(F.col("clean_date"), lateness_days)
 
 
-def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState, lateness_days: int) -> Iterator[pd.DataFrame]:
-    location, day = key
-    if state.hasTimedOut:
-        n, rain_sum, rain_max, temp_min, temp_max, hum_sum = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "location": [location],
-                "date": [day],
-                "readings": [n],
-                "mean_rain": [rain_sum / n],
-                "max_rain": [rain_max],
-                "min_temp": [temp_min],
-                "max_temp": [temp_max],
-                "mean_humidity": [hum_sum / n],
-            }
-        )
-        return
-    if state.exists:
-        n, rain_sum, rain_max, temp_min, temp_max, hum_sum = state.get
-    else:
-        n, rain_sum, rain_max, temp_min, temp_max, hum_sum = 0, 0.0, float("-inf"), float("inf"), float("-inf"), 0.0
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        rain, temp, hum = pdf["clean_rainfall_mm"], pdf["clean_temperature_c"], pdf["clean_humidity_pct"]
-        n += len(pdf)
-        rain_sum += float(rain.sum())
-        rain_max = max(rain_max, float(rain.max()))
-        temp_min = min(temp_min, float(temp.min()))
-        temp_max = max(temp_max, float(temp.max()))
-        hum_sum += float(hum.sum())
-    state.update((n, rain_sum, rain_max, temp_min, temp_max, hum_sum))
-    deadline = pd.Timestamp(day).value // 1_000_000 + (lateness_days + 1) * DAY_MS
-    state.setTimeoutTimestamp(int(deadline))
-    yield from ()
-
-
-def daily_summary_stream(raw_stream: DataFrame, lateness_days: int = LATENESS_DAYS):
-    """(summaries, late rows) of a raw observation stream."""
-    judged = judge_observations(raw_stream).withWatermark("received_at", DISORDER)
-    has_date = F.col("clean_date").isNotNull()
-    late = judged.where(has_date & ~on_time_condition(lateness_days)).select(*RAW_COLUMNS)
-    on_time = judged.where(has_date & on_time_condition(lateness_days) & F.col("reason").isNull())
-    distinct = on_time.dropDuplicates([f"clean_{c}" for c in CLEAN_KEY])
-    keyed = distinct.select(
-        F.col("clean_location").alias("location"),
-        F.col("clean_date").alias("date"),
-        "received_at",
-        "clean_rainfall_mm", "clean_temperature_c", "clean_humidity_pct",
-    )
-
-    def summarise(key, batches, state):
-        return _summarise(key, batches, state, lateness_days)
-
-    summaries = keyed.groupBy("location", "date").applyInPandasWithState(
-        summarise,
-        outputStructType=SUMMARY_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return summaries, late
+def _after(batch_id):
+    """The number of the batch after which a row was written: what ends the stream after batch n is written as batch -1 - n."""
+    return F.when(batch_id < 0, -1 - batch_id).otherwise(batch_id)
+
+
+def _summarise(spark: SparkSession, state: str, summary_path: str, batch_id: int, closed, closing) -> None:
+    """Writes the summaries of the days after ``closed`` up to ``closing``; both may be None, for no bound."""
+    readings = read_batches(spark, f"{state}/readings", READINGS).where(F.col("batch_id") <= F.lit(_last(batch_id)))
+    if closed is not None:
+        readings = readings.where(F.col("date") > F.lit(closed))
+    if closing is not None:
+        readings = readings.where(F.col("date") <= F.lit(closing))
+    write_batch(daily_location_summary(readings.select(*CLEAN_KEY).distinct()), summary_path, batch_id)
+
+
+def _last(batch_id: int) -> int:
+    return -1 - batch_id if batch_id < 0 else batch_id
+
+
+def _write_progress(spark: SparkSession, state: str, batch_id: int, closed) -> None:
+    write_batch(spark.createDataFrame([(closed,)], "closed_to date"), f"{state}/progress", batch_id)
+
+
+def summarise_batch(batch: DataFrame, batch_id: int, state: str, summary_path: str, late_path: str,
+                    lateness_days: int = LATENESS_DAYS) -> None:
+    """Adds a batch of raw observations to the open days, and closes those whose deadline has passed."""
+    spark = batch.sparkSession
+    before = read_batches(spark, f"{state}/progress", PROGRESS).where(_after(F.col("batch_id")) < batch_id)
+    closed = before.agg(F.max("closed_to")).first()[0]
+    judged = judge_observations(batch).where(F.col("clean_date").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        on_time = F.coalesce(on_time_condition(lateness_days), F.lit(False))
+        if closed is not None:
+            on_time &= F.col("clean_date") > F.lit(closed)
+        write_batch(judged.where(~on_time).select(*RAW_COLUMNS), late_path, batch_id)
+        valid = judged.where(F.col("reason").isNull())
+        clean = valid.where(on_time).select(*[F.col(f"clean_{c}").alias(c) for c in CLEAN_KEY]).distinct()
+        # Ranges of all columns, date first, so that files hold few days and a busy day fills several.
+        write_batch(clean.repartitionByRange(*CLEAN_KEY).sortWithinPartitions("date"), f"{state}/readings", batch_id)
+        passed = valid.agg(F.date_sub(utc_date(F.max("received_at")), lateness_days + 1)).first()[0]
+    finally:
+        judged.unpersist()
+    if passed is not None and (closed is None or passed > closed):
+        _summarise(spark, state, summary_path, batch_id, closed, passed)
+        closed = passed
+    _write_progress(spark, state, batch_id, closed)
 
 
 def start_daily_stream(
@@ -130,23 +92,29 @@ def start_daily_stream(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Starts the summary job and its late-row side output (two queries, two checkpoints)."""
+) -> StreamingQuery:
+    """Starts the summary job. Its two outputs hold a folder for each batch; the readings of open days are under ``checkpoint``."""
     raw = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    summaries, late = daily_summary_stream(raw)
 
-    def summary_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, summary_path, batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        summarise_batch(batch, batch_id, f"{checkpoint}/days", summary_path, late_path)
 
-    def late_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, late_path, batch_id)
+    writer = raw.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/stream")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    queries = []
-    for frame, sink, name in ((summaries, summary_sink, "summaries"), (late, late_sink, "late")):
-        writer = frame.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
 
+def close_open_days(spark: SparkSession, summary_path: str, checkpoint: str) -> None:
+    """Writes the summaries of all days still open, for when no more deliveries will come.
 
-ship_by_value(__name__)
+    Call it after the stream has stopped. If the stream is started again after all, readings
+    of these days count as late.
+    """
+    state = f"{checkpoint}/days"
+    progress = read_batches(spark, f"{state}/progress", PROGRESS)
+    last, closed = progress.agg(F.max(_after(F.col("batch_id"))), F.max("closed_to")).first()
+    if last is None:
+        return
+    newest = read_batches(spark, f"{state}/readings", READINGS).agg(F.max("date")).first()[0]
+    if newest is not None and (closed is None or newest > closed):
+        _summarise(spark, state, summary_path, -1 - last, closed, None)
+        _write_progress(spark, state, -1 - last, newest)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from pluvio.sources.versions import path_exists
 
-def _committed(df: DataFrame, folder: str) -> bool:
-    spark = df.sparkSession
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``write_batch`` wrote to ``path`` so far, with the columns of ``schema``; empty if it wrote nothing yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -20,6 +21,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     the table under ``path`` holds every batch exactly once.
     """
     folder = f"{path}/batch_id={batch_id}"
-    if _committed(df, folder):
+    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
     df.write.mode("overwrite").parquet(folder)

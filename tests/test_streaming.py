@@ -59,26 +59,33 @@ def test_clean_stream_restart_and_redelivery(spark, tmp_path):
     assert reasons == {"missing": 2, "duplicate": 6}
 
 
-def test_daily_stream_closes_days(spark, tmp_path):
-    raw = sample_raw(spark)
+def test_daily_stream_puts_every_reading_into_one_output(spark, tmp_path):
     src, out, late, ckpt = (str(tmp_path / p) for p in ("src", "summary", "late", "ckpt"))
-    deliver(raw, src, 0)
-    # A made-up valid but long-late reading arriving far later moves event time
-    # past every deadline; being late, it only reaches the late output.
-    tick = spark.createDataFrame(
-        [("2000-01-01", "Tick", "0", "20", "50", "1", "1000", "none", T0 + dt.timedelta(days=60))], RAW_SCHEMA
-    )
-    deliver(tick, src, 1)
-    deliver(tick.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 DAY")), src, 2)
-    daily_queries = daily.start_daily_stream(spark, f"{src}/arrival_*", out, late, ckpt)
-    for q in daily_queries:
-        q.awaitTermination()
+    # Made-up readings: one dated far ahead, and one that was on time but is delivered after its day was closed.
+    ahead = ("2021-09-01", "Hue", "2", "21", "60", "5", "1013", "light", T0 + dt.timedelta(days=2))
+    delayed = ("2021-03-01", "Vinh", "2", "21", "60", "5", "1013", "light", T0 + dt.timedelta(days=1))
+    raw = sample_raw(spark).unionByName(spark.createDataFrame([ahead], RAW_SCHEMA))
+    early = F.col("received_at") < T0 + dt.timedelta(days=2)
+
+    def run():
+        daily.start_daily_stream(spark, f"{src}/arrival_*", out, late, ckpt).awaitTermination()
+
+    deliver(raw.where(early), src, 0)
+    run()
+    assert spark.read.parquet(out).count() == 0 if os.path.exists(out) else True
+    deliver(raw.where(~early), src, 1)
+    run()
+    assert {str(r["date"]) for r in spark.read.parquet(out).collect()} == {"2021-03-01", "2021-03-02"}
+    deliver(spark.createDataFrame([delayed], RAW_SCHEMA), src, 2)
+    run()
+    for _ in range(2):
+        daily.close_open_days(spark, out, ckpt)
     got = spark.read.parquet(out).drop("batch_id")
     on_time = raw.where(F.to_date("received_at") <= F.date_add(F.to_date("date"), 7))
     want = daily_location_summary(clean_observations(on_time))
-    assert got.count() == want.count() == 4
+    assert got.count() == want.count() == 5
     assert got.select(*want.columns).exceptAll(want).count() == 0
-    assert spark.read.parquet(late).where("location <> 'Tick'").count() == 1
+    assert sorted(r["location"] for r in spark.read.parquet(late).collect()) == ["Hue", "Vinh"]
 
 
 def test_forecast_stream_answers_each_request_once(spark, tmp_path, small_dir):
