@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.operators import features as FT
 from pluvio.operators import models as M
-from pluvio.operators.evaluation import regression_metrics
+from pluvio.operators.evaluation import regression_metrics, regression_metrics_by
 from pluvio.plans.inputs import clean_table, latest_version, new_version
 from pluvio.schema import CLEAN_COLUMNS, LABEL, LINEAR_FEATURES
 from pluvio.operators.scoring import forecast_from_export
@@ -186,3 +186,60 @@ def enhanced_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     n_train = train.count()
     row = (n_train, int(te["n"]), te["rmse"], te["mae"], te["r2"])
     return spark.createDataFrame([row], "n_train long, n_test long, rmse double, mae double, r2 double")
+
+
+def forward_validation(clean: DataFrame, reg: float = 0.1) -> DataFrame:
+    """Ridge tested on each year after training on all earlier years, beside always predicting their mean rainfall.
+
+    Every stage is fitted on earlier years only. There is one fit per year, and no row for
+    the first year; a table without a second year gives an empty result.
+    """
+    spark = clean.sparkSession
+    rows = FT.with_calendar_columns(clean).withColumn("_of", F.year("date"))
+    years = sorted(r["_of"] for r in rows.select("_of").distinct().collect())
+    reports = []
+    for year in years[1:]:
+        train, test = rows.where(F.col("_of") < year), rows.where(F.col("_of") == year)
+        known = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
+        predicted = M.fit_pipeline(FT.calendar_feature_stages() + [M.ridge(reg)], train).transform(test)
+        found = regression_metrics(predicted, LABEL).first()
+        baseline = regression_metrics(test.withColumn("prediction", F.lit(known["mean"])), LABEL).first()
+        reports.append((year, known["n"], found["n"], found["rmse"], found["mae"], found["r2"], baseline["rmse"]))
+    return spark.createDataFrame(
+        reports, "year int, n_train long, n_test long, rmse double, mae double, r2 double, baseline_rmse double")
+
+
+def forward_year_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the ridge model forecasts years that it has not seen."""
+    return forward_validation(clean_table(spark, folder))
+
+
+def compare_models(clean: DataFrame, test_size: float = 0.2, seed: int = 42, trees: int = 200) -> DataFrame:
+    """The library's rainfall models and the mean, fitted on the same rows and ranked by their error on the same others."""
+    train, test = _split(clean, test_size, seed)
+    enhanced = FT.enhanced_observations(clean)
+    encoded = FT.with_calendar_columns(FT.encode_observations(FT.train_test_split(clean, test_size, seed), passthrough=("split",)))
+    base = FT.fit_features(FT.base_feature_stages(clean, "_base"), clean).transform(clean)
+    featured = FT.fit_features(FT.enhanced_feature_stages(enhanced), enhanced).transform(enhanced)
+    contenders = {
+        "least_squares": (_split(base, test_size, seed), [FT.standard_scale("_base", "features"), M.least_squares()], LABEL),
+        "enhanced_least_squares": (_split(featured, test_size, seed), [M.least_squares()], LABEL),
+        "ridge": (_split(FT.with_calendar_columns(clean), test_size, seed), FT.calendar_feature_stages() + [M.ridge()], LABEL),
+        "elastic_net": ((train, test), FT.scaled_numeric_feature_stages(train) + [M.elastic_net()], LABEL),
+        "random_forest": ((encoded.where("split = 'train'"), encoded.where("split = 'test'")),
+                          [FT.assemble_features(FOREST_FEATURES), M.random_forest(trees, label="rain")], "rain"),
+    }
+    known = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
+    predictions = test.select(F.lit("mean").alias("model"), LABEL, F.lit(known["mean"]).alias("prediction"))
+    for name, ((fitted_on, tested_on), stages, label) in contenders.items():
+        predicted = M.fit_pipeline(stages, fitted_on).transform(tested_on)
+        predictions = predictions.unionByName(predicted.select(F.lit(name).alias("model"), F.col(label).alias(LABEL), "prediction"))
+    found = regression_metrics_by(predictions, ["model"], LABEL)
+    return found.select(
+        "model", F.lit(known["n"]).cast("long").alias("n_train"), F.col("n").alias("n_test"), "rmse", "mae", "r2",
+        F.rank().over(Window.orderBy("rmse")).alias("model_rank"))
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rainfall model to use."""
+    return compare_models(clean_table(spark, folder))

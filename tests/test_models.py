@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import features as FT
 from pluvio.operators import models as M
+from pluvio.operators.evaluation import regression_metrics
 from pluvio.plans import modeling
 from pluvio.plans.inputs import clean_table
 
@@ -129,3 +130,34 @@ def test_generic_linear_trainer_and_seed_stability(spark, small_dir):
     rows = report.collect()
     assert [r["seed"] for r in rows] == [42, 142]
     assert all(r["r2"] > 0 and r["n_train"] + r["n_test"] == clean.count() for r in rows)
+
+
+def test_later_years_do_not_influence_earlier_forecasts(spark, small_dir):
+    clean = clean_table(spark, small_dir)
+    found = {r["year"]: r for r in modeling.forward_validation(clean).collect()}
+    counts = dict(clean.groupBy(F.year("date")).count().collect())
+    years = sorted(counts)
+    assert sorted(found) == years[1:]
+    for year in years[1:]:
+        assert found[year]["n_train"] == sum(counts[y] for y in years if y < year) and found[year]["n_test"] == counts[year]
+    changed = clean.withColumn("rainfall_mm", F.when(F.year("date") > years[1], 150.0).otherwise(F.col("rainfall_mm")))
+    again = modeling.forward_validation(changed).where(F.col("year") == years[1]).first()
+    assert again["rmse"] == pytest.approx(found[years[1]]["rmse"], rel=1e-9)
+    assert modeling.forward_validation(clean.where(F.year("date") == years[0])).count() == 0
+
+
+def test_models_are_compared_on_the_same_rows(spark, small_dir):
+    clean = clean_table(spark, small_dir)
+    rows = modeling.compare_models(clean, trees=5).collect()
+    assert {r["model"] for r in rows} == {
+        "mean", "least_squares", "enhanced_least_squares", "ridge", "elastic_net", "random_forest"}
+    assert len({(r["n_train"], r["n_test"]) for r in rows}) == 1 and rows[0]["n_train"] + rows[0]["n_test"] == clean.count()
+    assert [r["model_rank"] for r in sorted(rows, key=lambda r: r["rmse"])] == sorted(r["model_rank"] for r in rows)
+    assert sorted(rows, key=lambda r: r["rmse"]) == sorted(rows, key=lambda r: -r["r2"])
+    ridge = next(r for r in rows if r["model"] == "ridge")
+    assert ridge["rmse"] == pytest.approx(regression_metrics(_ridge_predictions(clean)).first()["rmse"], rel=1e-9)
+
+
+def _ridge_predictions(clean):
+    model, _, test = modeling.fit_ridge(clean)
+    return model.transform(test)
