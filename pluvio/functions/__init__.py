@@ -5,6 +5,7 @@ from pluvio.functions.parsing import (
     parse_digits,
     parse_iso_date,
     parse_number,
+    parse_plain_number,
     utc_date,
 )
 from pluvio.functions.weather import (
@@ -32,6 +33,7 @@ __all__ = [
     "parse_digits",
     "parse_iso_date",
     "parse_number",
+    "parse_plain_number",
     "rain_level",
     "round_half_up",
     "season",

@@ -17,6 +17,9 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # .5), optional exponent.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# An optional minus, ASCII digits and an optional fraction: nothing that could be a typing error.
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+
 # Optional sign and ASCII digits only.
 DIGITS_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -49,6 +52,13 @@ def parse_number(c) -> Column:
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
+def parse_plain_number(c) -> Column:
+    """Text that is a plain number, without outer spaces, as a double; null for all other text, and beyond a double."""
+    c = _col(c)
+    value = F.when(c.rlike(PLAIN_NUMBER), c.cast("double"))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
+
+
 def parse_digits(c) -> Column:
     """Text of an optional sign and ASCII digits (spaces trimmed) as a double, else null."""
     c = _col(c)

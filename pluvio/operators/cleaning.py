@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.parsing import normalize_text, parse_iso_date, parse_number
+from pluvio.functions.parsing import PLAIN_NUMBER, normalize_text, parse_iso_date, parse_number
 from pluvio.functions.weather import season
 from pluvio.schema import CLEAN_COLUMNS, CLEAN_KEY, MEASURES, RANGES, RAW_COLUMNS
 
@@ -19,8 +19,6 @@ MISSING = "missing"
 OUT_OF_RANGE = "out_of_range"
 DUPLICATE = "duplicate"
 
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
-
 
 def converted_columns() -> list[Column]:
     """Typed clean columns computed from the raw text columns."""

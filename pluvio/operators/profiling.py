@@ -30,17 +30,17 @@ def table_shape(df: DataFrame) -> DataFrame:
     return out.withColumn("column_count", F.lit(len(fields)).cast("int"))
 
 
-def missing_report(df: DataFrame) -> DataFrame:
+def missing_report(df: DataFrame, blank_is_missing: bool = True) -> DataFrame:
     """Per column with missing values: count and share of all rows (2 places).
 
-    Missing means null, or text that is empty once spaces are trimmed. One
-    aggregate pass counts every column.
+    Missing means null, or, unless told otherwise, text that is empty once spaces are
+    trimmed. One aggregate pass counts every column.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     counts = []
     for name, dtype in types.items():
         c = F.col(name)
-        missing = c.isNull() | (F.trim(c) == "") if isinstance(dtype, StringType) else c.isNull()
+        missing = c.isNull() | (F.trim(c) == "") if blank_is_missing and isinstance(dtype, StringType) else c.isNull()
         counts.append(F.count_if(missing).alias(name))
     totals = df.agg(F.count(F.lit(1)).alias("_rows"), *counts)
     long = totals.unpivot("_rows", list(types), "column_name", "missing_count")

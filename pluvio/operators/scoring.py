@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.parsing import parse_digits, parse_number
+from pluvio.functions.parsing import normalize_text, parse_digits, parse_number
+from pluvio.functions.places import place_key
 from pluvio.functions.weather import forecast_level, round_half_up
 from pluvio.operators.evaluation import regression_metrics_by
 from pluvio.schema import LINEAR_FEATURES, PREDICTORS
+from pluvio.sources.staging import staged
 
 N_FEATURES = len(LINEAR_FEATURES)
 
@@ -115,16 +117,21 @@ def params_backtest(clean: DataFrame, params: DataFrame, label: str = "rainfall_
     so the plan is the same for any number of versions. ``by`` adds grouping columns
     (such as location) beside the version.
     """
-    versions = valid_params(params).select("model_version", "intercept", "coefficients", "scaler_mean", "scaler_std")
+    # Scaling is folded into the weights once per version, so a reading costs one multiplication per feature.
+    terms = [(F.col("coefficients")[i] / F.col("scaler_std")[i], F.col("scaler_mean")[i]) for i in range(N_FEATURES)]
+    versions = valid_params(params).select(
+        "model_version", *[slope.alias(f"_slope{i}") for i, (slope, _) in enumerate(terms)],
+        (F.col("intercept") - sum(slope * mean for slope, mean in terms)).alias("_base"))
+    score = F.col("_base") + sum(F.col(f"_slope{i}") * x for i, x in enumerate(observation_features()))
     scored = clean.crossJoin(versions).select(
-        "model_version", *by, F.col(label).alias("_y"), _score_by_columns(observation_features()).alias("_p"))
+        "model_version", *by, F.col(label).alias("_y"), F.greatest(F.lit(0.0), score).alias("_p"))
     return regression_metrics_by(scored, ["model_version", *by], label="_y", prediction="_p")
 
 
-def _score_by_columns(features: list[Column]) -> Column:
+def _score_by_columns(features: list[Column], intercept: Column | None = None) -> Column:
     """The clamped linear score with the parameters of the row itself."""
     coef, mean, std = ([F.col(c)[i] for i in range(N_FEATURES)] for c in ("coefficients", "scaler_mean", "scaler_std"))
-    return linear_score(features, coef, mean, std, F.col("intercept"))
+    return linear_score(features, coef, mean, std, F.col("intercept") if intercept is None else intercept)
 
 
 def parse_request_fields(requests: DataFrame) -> DataFrame:
@@ -184,6 +191,38 @@ def forecast_from_export(requests: DataFrame, params: DataFrame) -> DataFrame:
     return answers.select("request_id", "location", "forecast_mm", forecast_level("forecast_mm").alias("level"), "error")
 
 
+def matched_places(requests: DataFrame, clean: DataFrame) -> DataFrame:
+    """``asked, matched_location``: the clean location that each location text of the requests means.
+
+    Of several spellings of a place, it is the one with most clean rows, the first in
+    code-point order among equals. Spellings are compared on distinct names only.
+    """
+    counted = clean.groupBy("location").agg(F.count(F.lit(1)).alias("n")).withColumn("place", place_key("location"))
+    known = counted.groupBy("place").agg(F.min_by("location", F.struct(-F.col("n"), "location")).alias("matched_location"))
+    names = requests.select(F.col("location").alias("asked")).where("asked is not null").distinct()
+    return names.withColumn("place", place_key(normalize_text("asked"))).join(known, "place").select("asked", "matched_location")
+
+
+def forecast_by_location(requests: DataFrame, params: DataFrame, clean: DataFrame) -> DataFrame:
+    """One answer per distinct request from one exported model with location offsets (a one-row table).
+
+    A place without clean rows, or without training rows, gets the offset of other places.
+    """
+    parsed = parse_request_fields(requests.dropDuplicates(["request_id"]))
+    offsets = params.select(F.explode("location_offsets").alias("trained_location", "trained_offset"))
+    places = staged(matched_places(parsed, clean).join(
+        offsets, F.col("matched_location") == F.col("trained_location"), "left").drop("trained_location"), "asked-places")
+    placed = parsed.join(places, F.col("location") == F.col("asked"), "left").crossJoin(
+        F.broadcast(params.drop("location_offsets"))).withColumn("offset", F.coalesce("trained_offset", "other_offset"))
+    x = [F.col(f"_x_{k}").cast("double") for k in LINEAR_FEATURES]
+    forecast = round_half_up(_score_by_columns(x, F.col("intercept") + F.col("offset")), 2)
+    return placed.select(
+        "request_id", "location", "matched_location", F.when(~F.col("_bad"), F.col("offset")).alias("offset_mm"),
+        F.when(~F.col("_bad"), forecast).alias("forecast_mm"), F.when(F.col("_bad"), "bad_input").alias("error"),
+    ).select("request_id", "location", "matched_location", "offset_mm", "forecast_mm",
+             forecast_level("forecast_mm").alias("level"), "error")
+
+
 def forecast_level_summary(answers: DataFrame) -> DataFrame:
     """Per model version (null kept) and outcome (level or error): requests."""
     outcome = F.coalesce(F.when(F.col("error").isNull(), F.col("level")), F.col("error"))

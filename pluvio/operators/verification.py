@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.parsing import normalize_text, parse_digits, utc_date
 from pluvio.functions.places import place_key
-from pluvio.functions.weather import year_month
+from pluvio.functions.weather import season, year_month
 from pluvio.operators.cleaning import complete_condition, range_condition
 from pluvio.operators.scoring import batch_forecast, parse_request_fields, valid_params
 from pluvio.schema import CLEAN_KEY, LINEAR_FEATURES, MEASURES
+from pluvio.sources.staging import staged
 
 
 def location_name_map(*tables: DataFrame) -> DataFrame:
@@ -59,6 +60,19 @@ def compare_readings(original: DataFrame, fixed: DataFrame) -> DataFrame:
     return compared.withColumn("avg_change", F.col("avg_rain_fixed") - F.col("avg_rain_original"))
 
 
+def replace_days(original: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """Clean rows with the days that were delivered again in place of the original ones; ``source`` tells them apart.
+
+    Whole days of a location are replaced: where any clean row was delivered again, no
+    original one stays. The list of such days is bounded by the calendar.
+    """
+    def side(rows, source):
+        return rows.select(*CLEAN_KEY, F.month("date").alias("month"), season(F.month("date")).alias("season"), F.lit(source).alias("source"))
+
+    days = staged(redelivered.select("location", "date").distinct(), "redelivered-days")
+    return side(original.join(days, ["location", "date"], "left_anti"), "original").unionByName(side(redelivered, "fixed"))
+
+
 def calendar_date(day: Column, month: Column, year: Column) -> Column:
     """The date that three whole numbers form, null if there is none in the years 1 to 9999."""
     possible = day.between(1, 31) & month.between(1, 12) & year.between(1, 9999)

@@ -147,3 +147,8 @@ def gauge_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def filled_daily_rainfall(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rainfall per location without gaps."""
     return TS.filled_daily_rainfall(clean_table(spark, folder))
+
+
+def max_rain_by_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """The heaviest rain over 1, 3, 7 and 30 days per location and year, for drainage and flood planning."""
+    return TS.max_rain_by_duration(clean_table(spark, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from pluvio.operators import models as M
 from pluvio.operators.evaluation import regression_metrics, regression_metrics_by
 from pluvio.plans.inputs import clean_table, latest_version, new_version
 from pluvio.schema import CLEAN_COLUMNS, LABEL, LINEAR_FEATURES
-from pluvio.operators.scoring import forecast_from_export
+from pluvio.operators.scoring import forecast_by_location, forecast_from_export
 from pluvio.sources.files import read_linear_params, read_metrics, write_json_row
 from pluvio.sources.tables import read_forecast_requests
 
 # What the jobs keep for later ones, and the parts of each.
 RIDGE_EXPORT, PARAMS, METRICS = "ridge_export", "model_params", "metrics"
+LOCATED_EXPORT = "location_export"
 ELASTIC_NET, PIPELINE, SUMMARY = "elastic_net", "pipeline", "summary"
 
 
@@ -69,12 +71,6 @@ def fit_ridge(clean: DataFrame, reg: float = 0.1, test_size: float = 0.2, seed:
     return model, train, test
 
 
-def ridge_feature_names(model: PipelineModel) -> list[str]:
-    """Names of the calendar feature slots: the seven numbers, then 'location=' + value."""
-    indexer = model.stages[0]
-    return list(LINEAR_FEATURES) + [f"location={label}" for label in indexer.labels]
-
-
 def linear_params(model: PipelineModel) -> dict:
     """The portable parameters of the seven numeric features."""
     scaler, lr = model.stages[3], model.stages[-1]
@@ -88,6 +84,19 @@ def linear_params(model: PipelineModel) -> dict:
     }
 
 
+def location_offsets(model: PipelineModel) -> dict:
+    """What the location adds to a forecast, in mm: for each location of the training rows, and for any other place.
+
+    Location slots are standardised, so they add something even where none of them is set.
+    """
+    indexer, scaler, lr = model.stages[0], model.stages[3], model.stages[-1]
+    coef, mean, std = (v.toArray()[len(LINEAR_FEATURES):] for v in (lr.coefficients, scaler.mean, scaler.std))
+    per_mm = np.divide(coef, std, out=np.zeros_like(coef), where=std > 0)
+    other = -float(per_mm @ mean)
+    return {"location_offsets": {place: other + float(c) for place, c in zip(indexer.labels, per_mm, strict=True)},
+            "other_offset": other}
+
+
 def train_ridge_export(spark: SparkSession, folder: str) -> DataFrame:
     """Fits the ridge model, writes its portable parameters and metrics, returns the report."""
     clean = clean_table(spark, folder)
@@ -110,10 +119,37 @@ def train_export_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return answers.crossJoin(F.broadcast(read_metrics(spark, f"{exported}/{METRICS}")))
 
 
+def train_location_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains and exports the ridge model with an offset for each location, then answers every request for its own place."""
+    clean = clean_table(spark, folder)
+    model, _, _ = fit_ridge(clean)
+    write_json_row(spark, linear_params(model) | location_offsets(model), f"{new_version(spark, folder, LOCATED_EXPORT)}/{PARAMS}")
+    exported = latest_version(spark, folder, LOCATED_EXPORT, PARAMS)
+    return forecast_by_location(read_forecast_requests(spark, folder), read_linear_params(spark, f"{exported}/{PARAMS}", located=True), clean)
+
+
 def ridge_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    model, _, _ = fit_ridge(clean_table(spark, folder))
+    model, train, _ = fit_ridge(clean_table(spark, folder))
     lr = model.stages[-1]
-    return M.coefficient_table(spark, ridge_feature_names(model), lr.coefficients.toArray(), lr.intercept)
+    return M.coefficient_table(spark, M.slot_names(model.stages, model.transform(train)), lr.coefficients.toArray(), lr.intercept)
+
+
+def linear_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """What drives the rain according to the least-squares, enhanced and elastic-net models: every coefficient by name."""
+    clean = clean_table(spark, folder)
+    indexed, base = base_table(clean)
+    featured, enhanced = enhanced_table(clean)
+    models = {
+        "least_squares": (base, fit_least_squares(_split(indexed)[0]), indexed),
+        "enhanced_least_squares": (enhanced, M.fit_pipeline([M.least_squares()], _split(featured)[0]), featured),
+        "elastic_net": ([], fit_elastic_net(clean), clean),
+    }
+    rows = []
+    for name, (prepared, model, table) in models.items():
+        slots = M.slot_names([*prepared, *model.stages], model.transform(table))
+        lr = model.stages[-1]
+        rows += [(name, *row) for row in M.coefficient_rows(slots, lr.coefficients.toArray(), lr.intercept)]
+    return spark.createDataFrame(rows, "model string, feature string, position int, coefficient double")
 
 
 def fit_elastic_net(clean: DataFrame) -> PipelineModel:
@@ -160,14 +196,31 @@ def random_forest_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.withColumn("fit_seconds", F.lit(float(t.seconds)))
 
 
+def base_table(clean: DataFrame) -> tuple[DataFrame, list]:
+    """Clean rows with the unscaled base features as ``_base``, and the stages that made them."""
+    prepared = FT.fit_features(FT.base_feature_stages(clean, "_base"), clean)
+    return prepared.transform(clean), prepared.stages
+
+
+def enhanced_table(clean: DataFrame) -> tuple[DataFrame, list]:
+    """Clean rows with the enhanced features, and the stages that made them."""
+    enhanced = FT.enhanced_observations(clean)
+    prepared = FT.fit_features(FT.enhanced_feature_stages(enhanced), enhanced)
+    return prepared.transform(enhanced), prepared.stages
+
+
+def fit_least_squares(train: DataFrame) -> PipelineModel:
+    """Least squares on the standardised base features."""
+    return M.fit_pipeline([FT.standard_scale("_base", "features"), M.least_squares()], train)
+
+
 def least_squares_seed_check(spark: SparkSession, folder: str, seeds=(42, 142)) -> DataFrame:
-    """Least squares on the standardised first-notebook features under each split seed."""
-    clean = clean_table(spark, folder)
-    indexed = FT.fit_features(FT.base_feature_stages(clean, "_base"), clean).transform(clean)
+    """Least squares on the standardised base features under each split seed."""
+    indexed, _ = base_table(clean_table(spark, folder))
     rows = []
     for seed in seeds:
         train, test = _split(indexed, 0.2, seed)
-        model = M.fit_pipeline([FT.standard_scale("_base", "features"), M.least_squares()], train)
+        model = fit_least_squares(train)
         te = regression_metrics(model.transform(test), LABEL).first()
         tr = regression_metrics(model.transform(train), LABEL).first()
         rows.append((seed, int(tr["n"]), int(te["n"]), te["rmse"], te["mae"], te["r2"], tr["r2"]))
@@ -178,8 +231,7 @@ def least_squares_seed_check(spark: SparkSession, folder: str, seeds=(42, 142))
 
 def enhanced_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     """Least squares on the enhanced features: test metrics."""
-    enhanced = FT.enhanced_observations(clean_table(spark, folder))
-    featured = FT.fit_features(FT.enhanced_feature_stages(enhanced), enhanced).transform(enhanced)
+    featured, _ = enhanced_table(clean_table(spark, folder))
     train, test = _split(featured, 0.2, 42)
     model = M.fit_pipeline([M.least_squares()], train)
     te = regression_metrics(model.transform(test), LABEL).first()
@@ -217,10 +269,8 @@ def forward_year_validation(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(clean: DataFrame, test_size: float = 0.2, seed: int = 42, trees: int = 200) -> DataFrame:
     """The library's rainfall models and the mean, fitted on the same rows and ranked by their error on the same others."""
     train, test = _split(clean, test_size, seed)
-    enhanced = FT.enhanced_observations(clean)
     encoded = FT.with_calendar_columns(FT.encode_observations(FT.train_test_split(clean, test_size, seed), passthrough=("split",)))
-    base = FT.fit_features(FT.base_feature_stages(clean, "_base"), clean).transform(clean)
-    featured = FT.fit_features(FT.enhanced_feature_stages(enhanced), enhanced).transform(enhanced)
+    base, featured = base_table(clean)[0], enhanced_table(clean)[0]
     contenders = {
         "least_squares": (_split(base, test_size, seed), [FT.standard_scale("_base", "features"), M.least_squares()], LABEL),
         "enhanced_least_squares": (_split(featured, test_size, seed), [M.least_squares()], LABEL),

@@ -1,19 +1,8 @@
--- uses: clean
-, fixed AS (
-  SELECT DISTINCT date, nullif(array_to_string(list_transform(string_split(trim(location, ' '), ' '),
-           lambda w: upper(w[1]) || lower(w[2:])), ' '), '') AS location,
-         rainfall_mm, temperature_c, humidity_pct, wind_speed_kmh, pressure_hpa,
-         nullif(array_to_string(list_transform(string_split(trim(rain_category, ' '), ' '),
-           lambda w: upper(w[1]) || lower(w[2:])), ' '), '') AS rain_category
-  FROM fixed_observations
-  WHERE date IS NOT NULL AND isfinite(rainfall_mm) AND isfinite(temperature_c) AND isfinite(humidity_pct)
-    AND isfinite(wind_speed_kmh) AND isfinite(pressure_hpa)
-    AND pressure_hpa > 950 AND pressure_hpa < 1050 AND wind_speed_kmh < 60 AND rainfall_mm >= 0 AND rainfall_mm <= 200),
-f AS (SELECT * FROM fixed WHERE location IS NOT NULL AND rain_category IS NOT NULL),
-o AS (SELECT * EXCLUDE (month, season) FROM clean),
+-- uses: clean, redelivered
+, o AS (SELECT * EXCLUDE (month, season) FROM clean),
 a AS (SELECT location, year(date) AS year, count(*) AS n, avg(rainfall_mm) AS rain FROM o GROUP BY ALL),
-b AS (SELECT location, year(date) AS year, count(*) AS n, avg(rainfall_mm) AS rain FROM f GROUP BY ALL),
-m AS (SELECT location, year(date) AS year, count(*) AS n FROM (SELECT * FROM o INTERSECT SELECT * FROM f) GROUP BY ALL)
+b AS (SELECT location, year(date) AS year, count(*) AS n, avg(rainfall_mm) AS rain FROM redelivered GROUP BY ALL),
+m AS (SELECT location, year(date) AS year, count(*) AS n FROM (SELECT * FROM o INTERSECT SELECT * FROM redelivered) GROUP BY ALL)
 SELECT location, CAST(year AS INTEGER) AS year, CAST(coalesce(a.n, 0) AS BIGINT) AS n_original,
        CAST(coalesce(b.n, 0) AS BIGINT) AS n_fixed, CAST(coalesce(m.n, 0) AS BIGINT) AS n_matched,
        a.rain AS avg_rain_original, b.rain AS avg_rain_fixed, b.rain - a.rain AS avg_change

@@ -5,8 +5,8 @@ fixed_observations, forecast_requests, model_params), a second implementation
 that tests check the DataFrame plans against. A statement that starts with
 ``-- uses: <names>`` reads the named shared steps: ``typed`` (the raw
 observations converted), ``clean`` (the clean table) and ``params`` (the
-parameter rows with their first failing check) and ``places`` (every spelling of a location
-with the key of its place); they are prepended as common table expressions, and the statement may continue the WITH list.
+parameter rows with their first failing check), ``places`` (every spelling of a location
+with the key of its place) and ``redelivered`` (the clean re-delivered observations); they are prepended as common table expressions, and the statement may continue the WITH list.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Shared steps and the steps each needs first.
 _STEPS = {"typed": ("observations_typed", ()), "clean": ("clean_observations", ("typed",)), "params": ("params_checked", ()),
-          "places": ("places", ())}
+          "places": ("places", ()), "redelivered": ("redelivered", ())}
 
 
 def sql_file(name: str) -> str:

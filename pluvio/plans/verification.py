@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import verification as V
-from pluvio.plans.inputs import clean_table
+from pluvio.plans.inputs import TABLE, clean_table, new_version
 from pluvio.sources.tables import read_fixed_observations, read_forecast_requests, read_model_params, read_observations
 
+CORRECTED_TABLES = "corrected_tables"
+
 
 def location_name_map(spark: SparkSession, folder: str) -> DataFrame:
     """One name per place for every spelling in readings and requests."""
@@ -20,6 +22,15 @@ def compare_fixed_observations(spark: SparkSession, folder: str) -> DataFrame:
     return V.compare_readings(clean_table(spark, folder), V.clean_typed_readings(read_fixed_observations(spark, folder)))
 
 
+def apply_fixed_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the clean table with re-delivered days in place of the original ones, which takes the place of the
+    corrected table written before; returns it as written."""
+    path = f"{new_version(spark, folder, CORRECTED_TABLES)}/{TABLE}"
+    redelivered = V.clean_typed_readings(read_fixed_observations(spark, folder))
+    V.replace_days(clean_table(spark, folder), redelivered).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def forecast_verification(spark: SparkSession, folder: str) -> DataFrame:
     """Every answered forecast beside the rain measured later."""
     return V.verify_forecasts(read_forecast_requests(spark, folder), read_model_params(spark, folder), clean_table(spark, folder))

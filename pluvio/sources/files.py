@@ -67,12 +67,21 @@ def write_json_row(spark: SparkSession, values: dict, path: str) -> None:
 
 LINEAR_PARAMS_SCHEMA = T.StructType([f for f in MODEL_PARAMS_SCHEMA.fields if f.name not in ("model_version", "trained_at")])
 
+# What a location adds to the forecast, and what any other place does.
+LOCATED_PARAMS_SCHEMA = T.StructType(LINEAR_PARAMS_SCHEMA.fields + [
+    T.StructField("location_offsets", T.MapType(T.StringType(), T.DoubleType()), True),
+    T.StructField("other_offset", T.DoubleType(), True),
+])
+
 METRICS_SCHEMA = T.StructType([T.StructField(c, T.DoubleType(), True) for c in ("mse", "rmse", "mae", "r2")])
 
 
-def read_linear_params(spark: SparkSession, path: str) -> DataFrame:
-    """Exported linear parameters (coefficients, intercept, feature_names, scaler_mean, scaler_std)."""
-    return spark.read.schema(LINEAR_PARAMS_SCHEMA).json(path)
+def read_linear_params(spark: SparkSession, path: str, located: bool = False) -> DataFrame:
+    """Exported linear parameters (coefficients, intercept, feature_names, scaler_mean, scaler_std).
+
+    ``located`` adds location_offsets and other_offset, null in exports without them.
+    """
+    return spark.read.schema(LOCATED_PARAMS_SCHEMA if located else LINEAR_PARAMS_SCHEMA).json(path)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

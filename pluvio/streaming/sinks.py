@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.sources.versions import path_exists
+from pluvio.sources.versions import hadoop_fs, path_exists
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -24,3 +24,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
     df.write.mode("overwrite").parquet(folder)
+
+
+def read_newest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The last complete batch under ``path``, for tables that every batch writes anew; empty if there is none yet."""
+    fs, hpath = hadoop_fs(spark, path)
+    folders = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    batches = sorted((int(name.removeprefix("batch_id=")) for name in folders if name.startswith("batch_id=")), reverse=True)
+    for batch in batches:
+        if path_exists(spark, f"{path}/batch_id={batch}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(f"{path}/batch_id={batch}")
+    return spark.createDataFrame([], schema)

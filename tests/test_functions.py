@@ -14,6 +14,7 @@ from pluvio.functions import (
     parse_digits,
     parse_iso_date,
     parse_number,
+    parse_plain_number,
     rain_level,
     season,
     temp_humidity_interaction,
@@ -41,6 +42,11 @@ def test_parse_number(spark):
                    -999.0, 7.0, 1e-16, None, None, None, None]
 
 
+def test_parse_plain_number(spark):
+    values = ["12.50", "007", "-999", " 12.5", "12.5\n", "+5.0", ".5", "5.", "1e3", "12,5", "NaN", "9" * 400, "", None]
+    assert _one_col(spark, values, "string", parse_plain_number) == [12.5, 7.0, -999.0] + [None] * 11
+
+
 def test_parse_digits(spark):
     got = _one_col(spark, ["15", " 15 ", "+3", "-2", "15.0", "2O22", "20 21", "", None], "string", parse_digits)
     assert got == [15, 15, 3, -2, None, None, None, None, None]

@@ -12,6 +12,8 @@ from pluvio.operators import models as M
 from pluvio.operators.evaluation import regression_metrics
 from pluvio.plans import modeling
 from pluvio.plans.inputs import clean_table
+from pluvio.sources.files import LOCATED_PARAMS_SCHEMA
+from pluvio.sources.tables import REQUEST_SCHEMA
 
 
 def test_index_and_one_hot(spark):
@@ -132,6 +134,62 @@ def test_generic_linear_trainer_and_seed_stability(spark, small_dir):
     assert all(r["r2"] > 0 and r["n_train"] + r["n_test"] == clean.count() for r in rows)
 
 
+def test_coefficients_and_features_add_up_to_the_prediction(spark, small_dir):
+    rows = modeling.linear_model_coefficients(spark, small_dir).toPandas()
+    clean = clean_table(spark, small_dir)
+    k = clean.select("location").distinct().count()
+    sizes = {"least_squares": k + 6, "enhanced_least_squares": k + 11, "elastic_net": k + 8}
+    assert {m: len(g) - 1 for m, g in rows.groupby("model")} == sizes
+    net = rows[rows["model"] == "elastic_net"].set_index("feature")["coefficient"]
+    moments = {c: clean.agg(F.avg(c), F.stddev_samp(c)).first() for c in FT.PREDICTORS}
+    for row in modeling.fit_elastic_net(clean).transform(clean).limit(20).collect():
+        numbers = sum(net[c] * (row[c] - mean) / std for c, (mean, std) in moments.items())
+        places = net[f"location={row['location']}"] + net[f"season={row['season']}"]
+        assert row["prediction"] == pytest.approx(net["intercept"] + numbers + places, abs=1e-9)
+    base = rows[rows["model"] == "least_squares"].sort_values("position")["feature"].tolist()
+    assert base[:5] == ["intercept", *FT.PREDICTORS] and all(n.startswith("season=") for n in base[-3:])
+
+
+def test_forecasts_differ_by_the_offsets_of_their_places(spark, small_dir):
+    clean = clean_table(spark, small_dir)
+    model, train, _ = modeling.fit_ridge(clean)
+    params = spark.createDataFrame([modeling.linear_params(model) | modeling.location_offsets(model)], LOCATED_PARAMS_SCHEMA)
+    row = train.where("rainfall_mm > 5").where("location in ('Hanoi', 'Hue')").first()
+    weather = {c: str(row[c]) for c in FT.PREDICTORS} | {"day": str(row["date"].day), "month": str(row["date"].month), "year": str(row["date"].year)}
+    places = [row["location"], "hà nội", "HUE ", "Atlantis", None]
+    asked = spark.createDataFrame([{"request_id": i, "location": p, "model_version": None, "requested_at": None} | weather
+                                   for i, p in enumerate(places)], REQUEST_SCHEMA)
+    got = {r["request_id"]: r for r in modeling.forecast_by_location(asked, params, clean).collect()}
+    predicted = model.transform(spark.createDataFrame([row], train.schema)).first()["prediction"]
+    assert got[0]["forecast_mm"] == pytest.approx(max(0.0, predicted), abs=0.0051)
+    assert [got[i]["matched_location"] for i in range(1, 5)] == ["Hanoi", "Hue", None, None]
+    assert got[1]["offset_mm"] != got[2]["offset_mm"] and got[3]["offset_mm"] == got[4]["offset_mm"]
+    for r in got.values():
+        want = predicted - got[0]["offset_mm"] + r["offset_mm"]
+        assert r["forecast_mm"] == pytest.approx(max(0.0, want), abs=0.0051)
+
+
+def test_requests_are_answered_for_their_own_place(spark, small_dir):
+    rows = modeling.train_location_forecast(spark, small_dir).toPandas()
+    assert rows["request_id"].is_unique and rows["error"].dropna().eq("bad_input").all()
+    for column in ("offset_mm", "forecast_mm", "level"):
+        assert (rows[column].isna() == rows["error"].notna()).all()
+    assert rows["offset_mm"].nunique() > 5
+
+
+def test_random_forest_and_enhanced_least_squares_beat_the_mean(spark, small_dir):
+    n = clean_table(spark, small_dir).count()
+    forest = modeling.random_forest_report(spark, small_dir).first()
+    assert forest["n_train"] + forest["n_test"] == n
+    assert forest["train_r2"] > 0 and forest["r2_floored"] == max(0.0, forest["test_r2"])
+    enhanced = modeling.enhanced_least_squares(spark, small_dir).first()
+    assert enhanced["n_train"] + enhanced["n_test"] == n and enhanced["r2"] > 0
+
+
+def test_missing_metrics_are_null(spark, tmp_path):
+    assert list(modeling.read_metrics(spark, str(tmp_path / "none")).first()) == [None] * 4
+
+
 def test_later_years_do_not_influence_earlier_forecasts(spark, small_dir):
     clean = clean_table(spark, small_dir)
     found = {r["year"]: r for r in modeling.forward_validation(clean).collect()}

@@ -15,7 +15,7 @@ from pluvio.operators.cleaning import clean_observations
 from pluvio.operators.scoring import batch_forecast
 from pluvio.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from pluvio.streaming import cleaning as clean_stream
-from pluvio.streaming import daily, forecasts, merge
+from pluvio.streaming import conditions, daily, forecasts, merge
 
 T0 = dt.datetime(2021, 3, 1, 8, 0, 0)
 
@@ -88,6 +88,25 @@ def test_daily_stream_puts_every_reading_into_one_output(spark, tmp_path):
     assert sorted(r["location"] for r in spark.read.parquet(late).collect()) == ["Hue", "Vinh"]
 
 
+def test_late_readings_do_not_replace_newer_conditions(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / p) for p in ("src", "conditions", "ckpt"))
+    raw = sample_raw(spark)
+
+    def run():
+        conditions.start_conditions_stream(spark, f"{src}/arrival_*", out, ckpt).awaitTermination()
+        return {r["location"]: (str(r["date"]), r["rainfall_mm"]) for r in conditions.read_conditions(spark, out).collect()}
+
+    assert conditions.read_conditions(spark, out).count() == 0
+    deliver(raw.where(F.col("received_at") < T0 + dt.timedelta(days=2)), src, 0)
+    assert run() == {"Hanoi": ("2021-03-01", 5.0), "Hue": ("2021-03-02", 12.5)}
+    # After a restart: a late reading of an older day, and the first delivery again.
+    deliver(raw.where(F.col("received_at") == T0 + dt.timedelta(days=9)), src, 1)
+    deliver(raw.where(F.col("received_at") < T0 + dt.timedelta(days=2)), src, 2)
+    assert run() == {"Hanoi": ("2021-03-01", 5.0), "Hue": ("2021-03-02", 12.5)}
+    deliver(raw.where(F.col("received_at") > T0 + dt.timedelta(days=9)), src, 3)
+    assert run()["Hue"] == ("2021-03-05", 1.0)
+
+
 def test_forecast_stream_answers_each_request_once(spark, tmp_path, small_dir):
     from pluvio.sources.tables import read_forecast_requests, read_model_params
 
