@@ -3,8 +3,8 @@
 Only terms that occur in enough documents of a language count. They are found by prefix
 refinement: a term can't be in more documents than its first bytes are, so prefixes are
 extended level by level, and those in too few documents are dropped with all that they
-lead to, until whole terms remain. So most rare terms, the bulk of any vocabulary, are
-never shuffled. The texts are read once: each task sums what it sees on every level.
+lead to, until whole terms remain. Occurrences are shuffled for those alone, not for rare
+terms, the bulk of any vocabulary. The texts are read once: each task sums what it sees on every level.
 """
 
 from __future__ import annotations
@@ -23,69 +23,65 @@ from pluvio.sources.staging import staged
 #: Lower-cases A-Z and blanks all other ASCII bytes but a-z; bytes beyond ASCII stay.
 TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 PREFIX_BYTES = (3, 6)
-WHOLE = 0  # the level of whole terms
-GROUP = -1  # the level of rows that only name a group, which may have no terms
+# What a sum counts: for a number of bytes, the documents of a language with that prefix, and:
+WHOLE = 0  # the documents of a language with a whole term
+USES = -1  # the occurrences of a term in a source
+GROUP = -2  # the documents of a source, which may have no terms
 HELD = 1 << 20  # sums that a task holds before it writes them
-SCALE = 1_000_000_000
+THOUSANDS = 3  # shares are billionths
 SHARD_TERMS = 2048
-SUMS = {"lang": pa.string(), "source": pa.string(), "level": pa.int32(), "part": pa.binary(), "documents": pa.int64(),
-        "occurrences": pa.int64()}
-
-
-def _rows(lang: str, source: str, level: int, documents: Counter, occurrences: Counter) -> pa.RecordBatch:
-    n = len(documents)
-    values = [[lang] * n, [source] * n, [level] * n, list(documents), list(documents.values()),
-              [occurrences[p] for p in documents]]
-    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, SUMS.values(), strict=True)], names=list(SUMS))
+SUMS = {"lang": pa.string(), "source": pa.string(), "level": pa.int32(), "part": pa.binary(), "n": pa.int64()}
 
 
 def _sum_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with each prefix, and documents and occurrences of each term by source, summed over a task."""
-    documents, occurrences = defaultdict(Counter), defaultdict(Counter)
+    """Documents with each prefix and term by language, and occurrences of each term by source, summed over a task."""
+    sums = defaultdict(Counter)
 
     def flush():
-        for key, counts in documents.items():
-            yield _rows(*key, counts, occurrences[key])
-        documents.clear()
-        occurrences.clear()
+        for (lang, source, level), counts in sums.items():
+            same = [pa.repeat(pa.scalar(v, t), len(counts)) for v, t in zip((lang, source, level), SUMS.values(), strict=False)]
+            yield pa.RecordBatch.from_arrays(
+                [*same, pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=list(SUMS))
+        sums.clear()
 
     for batch in batches:
         for text, lang, source in zip(*[batch.column(i) for i in range(3)], strict=True):
             lang, source, found = lang.as_py(), source.as_py(), text.as_py().translate(TERM_BYTES).split()
-            documents[lang, source, GROUP][b""] += 1
-            documents[lang, source, WHOLE].update(parts := set(found))
-            occurrences[lang, source, WHOLE].update(found)
+            sums[lang, source, GROUP][b""] += 1
+            sums[lang, source, USES].update(found)
+            sums[lang, None, WHOLE].update(parts := set(found))
             for level in reversed(PREFIX_BYTES):
-                documents[lang, "", level].update(parts := {t[:level] for t in parts})
-            if sum(map(len, documents.values())) > HELD:
+                sums[lang, None, level].update(parts := {t[:level] for t in parts})
+            if sum(map(len, sums.values())) > HELD:
                 yield from flush()
     yield from flush()
 
 
 def frequent_terms(sums: DataFrame, min_documents: int) -> DataFrame:
     """``lang, source, part, n``: occurrences of the terms that at least ``min_documents`` documents of a language hold."""
-    def enough(rows):
-        summed = rows.groupBy("lang", "part").agg(F.sum("documents").alias("documents"))
-        return staged(summed.where(F.col("documents") >= min_documents).select("lang", "part"), "frequent-prefixes")
-
-    def extending(level):
-        rows = sums.where(F.col("level") == level)
-        if not before:
-            return rows
-        known = F.substring("part", 1, before) == F.col("kept_part")
-        return rows.join(kept.toDF("kept_lang", "kept_part"), (F.col("lang") == F.col("kept_lang")) & known, "left_semi")
-
     kept, before = None, 0
-    for level in PREFIX_BYTES:
-        kept, before = enough(extending(level)), level
-    terms = staged(extending(WHOLE).groupBy("lang", "source", "part").agg(
-        F.sum("documents").alias("documents"), F.sum("occurrences").alias("n")), "term-counts")
-    return terms.join(enough(terms), ["lang", "part"], "left_semi").drop("documents")
+    for level in (*PREFIX_BYTES, WHOLE):
+        rows = sums.where(F.col("level") == level)
+        if before:
+            known = F.substring("part", 1, before) == F.col("kept_part")
+            rows = rows.join(kept.toDF("kept_lang", "kept_part"), (F.col("lang") == F.col("kept_lang")) & known, "left_semi")
+        enough = rows.groupBy("lang", "part").agg(F.sum("n").alias("documents")).where(F.col("documents") >= min_documents)
+        kept, before = staged(enough.select("lang", "part"), "frequent-prefixes"), level
+    uses = sums.where(F.col("level") == USES).join(kept, ["lang", "part"], "left_semi")
+    return uses.groupBy("lang", "source", "part").agg(F.sum("n").alias("n"))
 
 
 def share(count: str, total: str, terms: str) -> Column:
-    """1 + floor(SCALE * (count + 1) / (total + terms)), exactly."""
-    return F.expr(f"1 + (cast({SCALE} as decimal(10, 0)) * ({count} + 1)) div ({total} + {terms})")
+    """1 + floor(10⁹ * (count + 1) / (total + terms)), exactly, by long division in steps of a thousand.
+
+    So whole numbers of 64 bits do for totals up to 9 * 10¹⁵; beyond that, an error is raised.
+    """
+    whole = F.expr(f"{total} + {terms}")
+    rest, found = F.expr(f"{count} + 1"), F.lit(0).cast("long")
+    for step in range(THOUSANDS + 1):
+        rest = rest * 1000 if step else rest
+        found, rest = found * 1000 + F.call_function("div", rest, whole), rest % whole
+    return found + 1
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -119,8 +115,7 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     columns = [F.coalesce(F.col(c), F.lit("")) for c in (text_col, lang_col, source_col)]
     texts = docs.select(columns[0].cast("binary").alias("text"), columns[1].alias("lang"), columns[2].alias("source"))
-    sums = staged(texts.mapInArrow(_sum_levels, "lang string, source string, level int, part binary, documents long, "
-                                                "occurrences long"), "term-sums")
+    sums = staged(texts.mapInArrow(_sum_levels, "lang string, source string, level int, part binary, n long"), "term-sums")
     counts = staged(frequent_terms(sums, min_documents), "frequent-terms")
     overall = staged(counts.groupBy("lang", "part").agg(F.sum("n").alias("lang_n")), "language-terms")
 
