@@ -18,10 +18,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvio.llm.batches import portions
 from pluvio.llm.graph import connected_components
 from pluvio.session import checkpoint_dir
 from pluvio.sources.staging import bounded, staged
@@ -47,17 +47,28 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def sentence_stops(text: bytes) -> np.ndarray:
-    """For each word with a full stop, question or exclamation mark, how many words end with it."""
-    kinds = KINDS[np.frombuffer(text, np.uint8)]
-    space = kinds == 1
-    opens = ~space
-    opens[1:] &= space[:-1]
-    return np.unique(np.cumsum(opens)[kinds == 2])
+BYTES = np.where(KINDS == 1, np.uint64(0), mixed(np.arange(1, 257, dtype=np.uint64) * ODD))
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def read_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of all ``texts`` in a row, how many words come before each text and in all, and the words,
+    counted from 1, that hold a full stop, question or exclamation mark.
+
+    A word's hash is a polynomial of its bytes, summed up for all words at once.
+    """
+    data = np.frombuffer(b" ".join(text or b"" for text in texts).lower(), np.uint8)
+    kinds = KINDS[data]
+    opens = kinds != 1
+    opens[1:] &= kinds[:-1] == 1
+    starts = np.flatnonzero(opens)
+    ends = np.searchsorted(starts, np.cumsum([0, *[len(text or b"") + 1 for text in texts]]))
+    if not len(starts):
+        return np.zeros(0, np.uint64), ends, starts
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(lengths.max(), ODD))
+    hashes = mixed(np.add.reduceat(BYTES[data[starts[0]:]] * powers[place], starts - starts[0]))
+    return hashes, ends, np.unique(np.searchsorted(starts, np.flatnonzero(kinds == 2), "right"))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -78,25 +89,40 @@ def sliding(best: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
     return values
 
 
-def anchors(windows: np.ndarray, span: int) -> np.ndarray:
-    """Places of the values that are the smallest of some ``span`` neighbours."""
+def anchors(windows: np.ndarray, span: int, whole: np.ndarray) -> np.ndarray:
+    """Places of the values that are the smallest of some ``span`` neighbours, if these start at a place in ``whole``."""
     edge = np.zeros(span - 1, np.uint64)
-    lowest = np.concatenate([edge, sliding(np.minimum, windows, span), edge])
+    lowest = np.concatenate([edge, np.where(whole, sliding(np.minimum, windows, span), np.uint64(0)), edge])
     return np.flatnonzero(sliding(np.maximum, lowest, span) == windows)
 
 
-def paragraphs(text: bytes | None, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``starts, ends`` (in words), and ``shingles`` with the places where each paragraph's begin.
+def text_anchors(texts: list[bytes | None], size: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """``row, code, at`` of the anchors in all ``texts``, and the hashes and ends that ``read_words`` gives.
+
+    Within a text, every ``min_words`` words hold an anchor, which is a window of ``size`` words.
+    """
+    hashes, ends, _ = read_words(texts)
+    if len(hashes) < min_words:
+        none = np.zeros(0, np.int64)
+        return none, none, none, hashes, ends
+    windows = window_hashes(hashes, size)
+    first = np.arange(len(hashes) - min_words + 1)
+    at = anchors(windows, min_words - size + 1, first + min_words <= ends[np.searchsorted(ends, first, "right")])
+    return np.searchsorted(ends, at, "right") - 1, windows[at].view(np.int64), at, hashes, ends
+
+
+def paragraphs(texts: list[bytes | None], shingle_words: int) -> tuple[np.ndarray, ...]:
+    """``row, start, end`` (in words) of the paragraphs of all ``texts``, and ``shingles`` with the places where each
+    paragraph's begin.
 
     Paragraphs shorter than a shingle are left out.
     """
-    words = (text or b"").lower().split()
-    none = np.zeros(0, np.int64)
-    if len(words) < shingle_words:
-        return none, none, none.astype(np.uint64), none
-    hashes = word_hashes(words)
-    stops = sentence_stops(text)
-    ends = np.unique(np.append(stops[np.diff(stops, prepend=0) >= shingle_words], len(words)))
+    hashes, text_ends, stops = read_words(texts)
+    if len(hashes) < shingle_words:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none.astype(np.uint64), none
+    before = np.maximum(np.concatenate([[0], stops[:-1]]), text_ends[np.searchsorted(text_ends, stops) - 1])[:len(stops)]
+    ends = np.unique(np.concatenate([stops[stops - before >= shingle_words], text_ends[1:]]))
     starts = np.concatenate([[0], ends[:-1]])
     long = ends - starts >= shingle_words
     starts, ends = starts[long], ends[long]
@@ -104,7 +130,8 @@ def paragraphs(text: bytes | None, shingle_words: int) -> tuple[np.ndarray, np.n
     counts = ends - starts - shingle_words + 1
     begins = np.cumsum(counts) - counts
     at = np.repeat(starts - begins, counts) + np.arange(counts.sum())
-    return starts, ends, rolled[at], begins
+    row = np.searchsorted(text_ends, starts, "right") - 1
+    return row, starts - text_ends[row], ends - text_ends[row], rolled[at], begins
 
 
 def similarity(a: frozenset, b: frozenset) -> float:
@@ -148,18 +175,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
 
     def cut(batches):
-        for batch in batches:
-            for key, text in enumerate(batch.column(1).to_pylist()):
-                starts, ends, shingles, begins = paragraphs(text, shingle_words)
-                if not len(starts):
-                    continue
-                codes = np.add.reduceat(mixed(shingles), begins).view(np.int64)  # alike for the same shingles
-                small = (shingles >> np.uint64(32)).astype(np.uint32)
-                places = pa.array(np.append(begins, len(small)).astype(np.int32) * 4)
-                data = pa.Array.from_buffers(pa.binary(), len(starts), [None, places.buffers()[1], pa.py_buffer(small)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column(0)[key], len(starts)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
-                     pa.array(codes), data], names=["id", "start", "end", "code", "shingles"])
+        for batch in portions(batches):
+            row, starts, ends, shingles, begins = paragraphs(batch.column(1).to_pylist(), shingle_words)
+            if not len(row):
+                continue
+            codes = np.add.reduceat(mixed(shingles), begins).view(np.int64)  # alike for the same shingles
+            small = (shingles >> np.uint64(32)).astype(np.uint32)
+            places = pa.array(np.append(begins, len(small)).astype(np.int32) * 4)
+            data = pa.Array.from_buffers(pa.binary(), len(starts), [None, places.buffers()[1], pa.py_buffer(small)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
+                 pa.array(codes), data], names=["id", "start", "end", "code", "shingles"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     cuts = staged(rows.mapInArrow(cut, f"id {id_type}, start int, end int, code long, shingles binary"), "paragraphs")
@@ -194,29 +220,18 @@ def _copied_words(rows: DataFrame, min_words: int) -> DataFrame:
 
     def mark(with_sides):
         def marked(batches):
-            for batch in batches:
-                keys, codes, places, around = [], [], [], []
-                for key, text in enumerate(batch.column(1).to_pylist()):
-                    words = (text or b"").lower().split()
-                    if len(words) < min_words:
-                        continue
-                    hashes = word_hashes(words)
-                    windows = window_hashes(hashes, size)
-                    at = anchors(windows, span)
-                    keys.append(np.full(len(at), key))
-                    codes.append(windows[at].view(np.int64))
-                    if with_sides:
-                        edge = np.zeros(span, np.uint32)  # no word: other hashes are odd
-                        padded = np.concatenate([edge, hashes.astype(np.uint32) | np.uint32(1), edge])
-                        places.append(at)
-                        around.append(padded[at[:, None] + sides + span])
-                if not keys:
+            for batch in portions(batches):
+                row, codes, at, hashes, ends = text_anchors(batch.column(1).to_pylist(), size, min_words)
+                if not len(row):
                     continue
-                found = {"id": batch.column(0).take(pa.array(np.concatenate(keys))), "anchor": np.concatenate(codes)}
+                found = {"id": batch.column(0).take(pa.array(row)), "anchor": codes}
                 if with_sides:
-                    data = np.concatenate(around)
+                    around = at[:, None] + sides
+                    inside = (around >= ends[row][:, None]) & (around < ends[row + 1][:, None])
+                    words = hashes.astype(np.uint32) | np.uint32(1)  # 0 stands for no word
+                    data = np.where(inside, words[np.clip(around, 0, len(words) - 1)], np.uint32(0))
                     begins = np.arange(len(data) + 1, dtype=np.int32) * (4 * len(sides))
-                    found["at"] = pa.array(np.concatenate(places), pa.int32())
+                    found["at"] = pa.array(at - ends[row], pa.int32())
                     found["sides"] = pa.Array.from_buffers(
                         pa.binary(), len(data), [None, pa.py_buffer(begins), pa.py_buffer(np.ascontiguousarray(data))])
                 yield pa.RecordBatch.from_pydict(found)
