@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.session import checkpoint_dir
+from pluvio.sources.staging import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,22 +15,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's larger neighbours, then its smaller ones, to the smallest of them, so
     long chains shrink to stars in a number of passes that grows with the logarithm
     of their length. Passes use grouped minima and joins only: a node with very many
-    links never meets in one row. Every pass is checkpointed in the shared folder, so
-    a lost executor costs one pass at most. Links with a null end are ignored; an
-    empty table gives an empty result.
+    links never meets in one row. Every pass is written to the shared folder and read
+    again, so a lost executor costs one pass at most, and what Spark derives about one
+    pass is not carried through the plans of all later ones. Joins are by sorting, never
+    by broadcast: nodes and links grow with the data, and the driver holds none of them.
+    Links with a null end are ignored; an empty table gives an empty result.
     """
-    checkpoint_dir(links.sparkSession)
     a, b = links.columns
-    edges = (
+    edges = staged(
         links.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
-        .distinct()
-        .checkpoint()
-    )
+        .distinct(), "links")
     before = None
     while (now := _fingerprint(edges)) != before:
         before = now
-        edges = _smaller_to_smallest(_larger_to_smallest(edges)).checkpoint()
+        edges = staged(_smaller_to_smallest(_larger_to_smallest(edges)), "links")
     roots = edges.select(F.col("to").alias("node")).distinct()
     return edges.toDF("node", "component").unionByName(roots.withColumn("component", F.col("node")))
 
@@ -38,13 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _larger_to_smallest(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
     smallest = both.groupBy("node").agg(F.least(F.min("to"), F.first("node")).alias("smallest"))
-    larger = both.where(F.col("to") > F.col("node")).join(smallest, "node")
+    larger = both.where(F.col("to") > F.col("node")).join(smallest.hint("merge"), "node")
     return larger.select(F.col("to").alias("node"), F.col("smallest").alias("to")).distinct()
 
 
 def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.min("to").alias("smallest"))
-    moved = edges.join(smallest, "node").where(F.col("to") != F.col("smallest"))
+    moved = edges.join(smallest.hint("merge"), "node").where(F.col("to") != F.col("smallest"))
     return (
         smallest.toDF("node", "to")
         .unionByName(moved.select(F.col("to").alias("node"), F.col("smallest").alias("to")))

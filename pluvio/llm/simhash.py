@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.batches import map_texts
 from pluvio.llm.graph import connected_components
-from pluvio.session import checkpoint_dir
+from pluvio.sources.staging import staged
 
 HASH_SEED = 42
 HALF_BITS = 32
@@ -73,7 +73,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     ).select("high", F.col("half").bitwiseXOR(F.col("flip")).alias("half"))
     apart = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
     return (
-        halves.withColumnRenamed("fingerprint", "low").join(variants, "half")
+        halves.withColumnRenamed("fingerprint", "low").hint("merge").join(variants, "half")
         .where((F.col("low") < F.col("high")) & (apart <= max_bits))
         .select("low", "high").distinct()
     )
@@ -88,14 +88,16 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined once, as one. Rows without words (null, empty or blank texts) all have
     fingerprint 0 and are linked like any others. Repeated rows are each returned. A
     null id is never the smallest; the component is null if its ids all are.
+
+    All tables here grow with the documents, so they are joined by sorting: a broadcast
+    would gather them on the driver.
     """
-    checkpoint_dir(docs.sparkSession)
-    rows = fingerprints(docs, id_col, text_col, shingle_words).toDF("id", "fingerprint").checkpoint()
+    rows = staged(fingerprints(docs, id_col, text_col, shingle_words).toDF("id", "fingerprint"), "fingerprints")
     groups = rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     linked = connected_components(close_pairs(groups, max_bits))
-    rooted = groups.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    rooted = groups.join(linked.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint")
     merged = rooted.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    smallest = rooted.join(merged, "component").select("fingerprint", "linked_id")
-    classes = groups.join(smallest, "fingerprint", "left").select(
+    smallest = rooted.join(merged.hint("merge"), "component").select("fingerprint", "linked_id")
+    classes = groups.join(smallest.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("linked_id", "first_id").alias("component_id"))
-    return rows.join(classes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    return rows.join(classes.hint("merge"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

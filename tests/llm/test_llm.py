@@ -67,6 +67,11 @@ def test_components_match_brute_force(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_of_links_that_are_never_null(spark):
+    chain = spark.range(60).selectExpr("id + 1 AS a", "id AS b")
+    assert {r["component"] for r in connected_components(chain).collect()} == {0}
+
+
 def plain_simhash(text):
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").encode().split()
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
