@@ -191,6 +191,15 @@ def test_contaminated_documents_with_other_lengths(spark):
     assert [r["verbatim"] for r in got if r["doc_id"] == 3] == [True]
 
 
+def test_contaminated_documents_of_any_length(spark):
+    question = "how many blue books did the old teacher lend to each of his pupils before the summer"
+    rng = random.Random(14)
+    long = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(200_000))
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    got = contaminated_documents(documents(spark, [f"{long} {question}"]), items).collect()
+    assert [(r["doc_id"], r["item_id"], r["at_word"]) for r in got] == [(0, 7, 200_000)]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(9)
     centres = rng.standard_normal((12, 16))
