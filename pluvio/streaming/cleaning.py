@@ -1,69 +1,50 @@
 """Continuous cleaning of arriving observations.
 
-Rows are judged exactly as the batch job judges them. Clean rows go through a
-stateful de-duplication keyed by the clean values: the state (one flag per
-distinct clean row) lives in the checkpoint, so a row equal to one emitted
-before is recognised however late it arrives and across restarts. Each
-micro-batch writes its clean rows to the clean table and its rejected rows,
-with their reason, to the quarantine, both idempotently per batch.
+Rows are judged exactly as the batch job judges them. The clean values emitted so far are
+kept beside the stream's checkpoint, sorted by date, so a row equal to one emitted before is
+recognised however late it arrives and across restarts. A batch looks up its own clean
+values there in one join, which reads only the dates that the batch touches. Each
+micro-batch writes its clean rows to the clean table and its rejected rows, with their
+reason, to the quarantine. A batch that is repeated after a failure starts from what the
+batches before it emitted, and gives the same result.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.storagelevel import StorageLevel
 
-from pluvio.operators.cleaning import DUPLICATE, judge_observations
-from pluvio.shipping import ship_by_value
+from pluvio.functions.weather import season
+from pluvio.operators.cleaning import DUPLICATE, judge_observations, number_rows
 from pluvio.schema import CLEAN_COLUMNS, CLEAN_KEY, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from pluvio.streaming.sinks import write_batch
-
-_KEY_COLS = [f"clean_{c}" for c in CLEAN_KEY]
-_PASS_COLS = [*RAW_COLUMNS, "clean_month", "clean_season"]
-
-
-def _judged_schema():
-    from pyspark.sql import types as T
-
-    fields = list(RAW_SCHEMA.fields)
-    fields += [T.StructField(f"clean_{f.name}", f.dataType, True) for f in CLEAN_SCHEMA.fields]
-    fields.append(T.StructField("reason", T.StringType(), True))
-    return T.StructType(fields)
-
-
-def _first_seen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Marks every row of a clean value as duplicate except the first one ever seen."""
-    seen = state.exists
-    for pdf in batches:
-        reason = pd.Series([DUPLICATE] * len(pdf), index=pdf.index, dtype=object)
-        if not seen and len(pdf):
-            reason.iloc[0] = None
-            seen = True
-        yield pdf.assign(reason=reason)
-    if seen and not state.exists:
-        state.update((True,))
-
-
-def judged_stream(raw_stream: DataFrame) -> DataFrame:
-    """Every arriving row with its clean values and reason; repeats of an earlier
-    clean row get reason 'duplicate'."""
-    judged = judge_observations(raw_stream)
-    cols = [*RAW_COLUMNS, *[f"clean_{c}" for c in CLEAN_COLUMNS], "reason"]
-    judged = judged.select(*cols)
-    rejected = judged.where(F.col("reason").isNotNull())
-    fresh = judged.where(F.col("reason").isNull()).groupBy(*_KEY_COLS).applyInPandasWithState(
-        _first_seen,
-        outputStructType=_judged_schema(),
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return rejected.unionByName(fresh)
+from pluvio.streaming.sinks import read_batches, write_batch
+
+EMITTED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields if f.name in CLEAN_KEY) + ", batch_id long"
+
+
+def clean_batch(batch: DataFrame, batch_id: int, emitted_path: str, clean_path: str, quarantine_path: str) -> None:
+    """Writes the clean rows of a batch that no earlier one emitted, and all its other rows with their reason."""
+    spark = batch.sparkSession
+    judged = judge_observations(number_rows(batch), extra=["_row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = judged.where(F.col("reason").isNull())
+    keepers = valid.groupBy(*[F.col(f"clean_{c}").alias(c) for c in CLEAN_KEY]).agg(F.min("_row_id").alias("_keeper"))
+    first, last = valid.agg(F.min("clean_date"), F.max("clean_date")).first()
+    emitted = read_batches(spark, emitted_path, EMITTED).where(
+        (F.col("batch_id") < batch_id) & F.col("date").between(F.lit(first), F.lit(last)))
+    fresh = keepers.join(emitted, list(CLEAN_KEY), "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        repeats = valid.join(fresh.select("_keeper"), F.col("_row_id") == F.col("_keeper"), "left_anti")
+        rejected = judged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason").unionByName(
+            repeats.select(*RAW_COLUMNS, F.lit(DUPLICATE).alias("reason")))
+        clean = fresh.withColumns({"month": F.month("date"), "season": season(F.month("date"))})
+        write_batch(clean.select(*CLEAN_COLUMNS), clean_path, batch_id)
+        write_batch(rejected, quarantine_path, batch_id)
+        write_batch(fresh.select(*CLEAN_KEY).repartitionByRange(*CLEAN_KEY).sortWithinPartitions("date"), emitted_path, batch_id)
+    finally:
+        fresh.unpersist()
+        judged.unpersist()
 
 
 def start_clean_stream(
@@ -81,19 +62,11 @@ def start_clean_stream(
     keeps running. Restarting with the same ``checkpoint`` resumes where it stopped.
     """
     raw = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    judged = judged_stream(raw)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            clean = batch.where(F.col("reason").isNull()).select(*[F.col(f"clean_{c}").alias(c) for c in CLEAN_COLUMNS])
-            rejected = batch.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
-            write_batch(clean, clean_path, batch_id)
-            write_batch(rejected, quarantine_path, batch_id)
-        finally:
-            batch.unpersist()
+        clean_batch(batch, batch_id, f"{checkpoint}/emitted", clean_path, quarantine_path)
 
-    writer = judged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = raw.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -101,6 +74,3 @@ def start_clean_stream(
 def read_stream_table(spark: SparkSession, path: str, columns) -> DataFrame:
     """Reads a table written batch by batch, without the batch folder column."""
     return spark.read.parquet(path).select(*columns)
-
-
-ship_by_value(__name__)
