@@ -122,3 +122,8 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     assert sorted(read_clean_csv(spark, clean).collect()) == sorted(want.collect()) and want.count() == 3
     clean_csv(spark, f"{delivery}/b", clean)
     assert [r["location"] for r in read_clean_csv(spark, clean).collect()] == ["Vinh"]
+
+
+def test_csv_tables_are_written_in_files_of_bounded_size(spark, tmp_path):
+    write_csv(spark.range(600_000).coalesce(1), str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("part-*.csv"))) == 2
