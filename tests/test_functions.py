@@ -42,6 +42,11 @@ def test_parse_number(spark):
                    -999.0, 7.0, 1e-16, None, None, None, None]
 
 
+def test_parse_number_of_any_length(spark):
+    values = ["9" * 300, "9" * 309, "0" * 400 + "5", "5." + "0" * 400, "1e308", "-1e309"]
+    assert _one_col(spark, values, "string", parse_number) == [1e300, None, 5.0, 5.0, 1e308, None]
+
+
 def test_parse_plain_number(spark):
     values = ["12.50", "007", "-999", " 12.5", "12.5\n", "+5.0", ".5", "5.", "1e3", "12,5", "NaN", "9" * 400, "", None]
     assert _one_col(spark, values, "string", parse_plain_number) == [12.5, 7.0, -999.0] + [None] * 11
