@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from pluvio.operators import features as FT
@@ -219,3 +220,13 @@ def test_models_are_compared_on_the_same_rows(spark, small_dir):
 def _ridge_predictions(clean):
     model, _, test = modeling.fit_ridge(clean)
     return model.transform(test)
+
+
+def test_scaling_without_centring_gives_the_same_model_on_sparse_features(spark, small_dir):
+    clean = clean_table(spark, small_dir)
+    model, train, test = modeling.fit_ridge(clean)
+    centred = M.fit_pipeline(FT.calendar_feature_stages() + [M.ridge()], train)
+    assert isinstance(model.transform(test).first()["features"], SparseVector)
+    fit, expected = model.stages[-1], centred.stages[-1]
+    assert fit.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-8)
+    assert M.centred_intercept(model) == pytest.approx(expected.intercept, abs=1e-8)
