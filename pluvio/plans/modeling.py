@@ -218,15 +218,20 @@ def fit_least_squares(train: DataFrame) -> PipelineModel:
 
 def least_squares_seed_check(spark: SparkSession, folder: str, seeds=(42, 142)) -> DataFrame:
     """Least squares on the standardised base features under each split seed."""
-    indexed, _ = base_table(clean_table(spark, folder))
+    return seed_check(clean_table(spark, folder), seeds)
+
+
+def seed_check(clean: DataFrame, seeds) -> DataFrame:
+    """Test and training metrics of least squares under each split seed; both sides are measured in one reading."""
+    indexed, _ = base_table(clean)
     rows = []
     for seed in seeds:
-        train, test = _split(indexed, 0.2, seed)
-        model = fit_least_squares(train)
-        te = regression_metrics(model.transform(test), LABEL).first()
-        tr = regression_metrics(model.transform(train), LABEL).first()
+        model = fit_least_squares(_split(indexed, 0.2, seed)[0])
+        sides = regression_metrics_by(model.transform(FT.train_test_split(indexed, 0.2, seed)), ["split"], LABEL)
+        found = {row["split"]: row for row in sides.collect()}
+        tr, te = (found.get(side, {"n": 0, "rmse": None, "mae": None, "r2": None}) for side in ("train", "test"))
         rows.append((seed, int(tr["n"]), int(te["n"]), te["rmse"], te["mae"], te["r2"], tr["r2"]))
-    return spark.createDataFrame(
+    return clean.sparkSession.createDataFrame(
         rows, "seed int, n_train long, n_test long, rmse double, mae double, r2 double, train_r2 double"
     )
 

@@ -230,3 +230,9 @@ def test_scaling_without_centring_gives_the_same_model_on_sparse_features(spark,
     fit, expected = model.stages[-1], centred.stages[-1]
     assert fit.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-8)
     assert M.centred_intercept(model) == pytest.approx(expected.intercept, abs=1e-8)
+
+
+def test_seed_check_with_no_test_rows(spark, small_dir):
+    few = FT.train_test_split(clean_table(spark, small_dir)).where("split = 'train'").drop("split")
+    rows = modeling.seed_check(few, seeds=(42,)).collect()
+    assert (rows[0]["n_train"], rows[0]["n_test"], rows[0]["rmse"]) == (few.count(), 0, None)
