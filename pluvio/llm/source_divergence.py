@@ -67,7 +67,8 @@ def frequent_terms(sums: DataFrame, min_documents: int) -> DataFrame:
             rows = rows.join(kept.toDF("kept_lang", "kept_part"), (F.col("lang") == F.col("kept_lang")) & known, "left_semi")
         enough = rows.groupBy("lang", "part").agg(F.sum("n").alias("documents")).where(F.col("documents") >= min_documents)
         kept, before = staged(enough.select("lang", "part"), "frequent-prefixes"), level
-    uses = sums.where(F.col("level") == USES).join(kept, ["lang", "part"], "left_semi")
+    # Far more rows than terms that are kept: each task looks its rows up in a hash table of its share of the terms, and sorts none.
+    uses = sums.where(F.col("level") == USES).join(kept.hint("shuffle_hash"), ["lang", "part"], "left_semi")
     return uses.groupBy("lang", "source", "part").agg(F.sum("n").alias("n"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.merkle_manifest import merkle_manifest, row_digest
 from pluvio.llm.page_text import extract_text
-from pluvio.llm.source_divergence import source_divergence
+from pluvio.llm.source_divergence import SUMS, USES, WHOLE, frequent_terms, source_divergence
 
 LEAVES = "id long, source string, leaf string, delivered string, tree long, size int, digest string"
 TEXTS = "doc_id long, text string, lang string, source string, part string, n int, documents int"
@@ -144,3 +144,12 @@ def test_articles_without_their_surroundings(spark):
     assert found[900] == found[901] == "" and found[903] == long.strip()
     assert all(r["n_chars"] == len(r["text"]) for r in got)
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_occurrences_are_looked_up_without_sorting_them(spark):
+    rows = [("en", None, level, part, 2) for level, part in ((3, b"rai"), (6, b"rain"), (WHOLE, b"rain"))]
+    rows += [("en", "web", USES, b"rain", 5), ("en", "web", USES, b"once", 1)]
+    sums = spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in zip(SUMS, ("string", "string", "int", "binary", "long"), strict=True)))
+    found = frequent_terms(sums, 2)
+    assert [(r["lang"], r["source"], bytes(r["part"]), r["n"]) for r in found.collect()] == [("en", "web", b"rain", 5)]
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
