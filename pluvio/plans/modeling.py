@@ -100,13 +100,13 @@ def location_offsets(model: PipelineModel) -> dict:
 def train_ridge_export(spark: SparkSession, folder: str) -> DataFrame:
     """Fits the ridge model, writes its portable parameters and metrics, returns the report."""
     clean = clean_table(spark, folder)
-    model, train, test = fit_ridge(clean)
+    model, _, test = fit_ridge(clean)
     metrics = regression_metrics(model.transform(test), LABEL).first()
     out_dir = new_version(spark, folder, RIDGE_EXPORT)
     write_json_row(spark, linear_params(model), f"{out_dir}/{PARAMS}")
     rounded = {k: round(float(metrics[k]), 4) for k in ("mse", "rmse", "mae", "r2")}
     write_json_row(spark, rounded, f"{out_dir}/{METRICS}")
-    n_train = train.count()
+    n_train = clean.count() - metrics["n"]  # the stored table knows its size; the split would be computed again
     row = (n_train, int(metrics["n"]), rounded["mse"], rounded["rmse"], rounded["mae"], rounded["r2"])
     return spark.createDataFrame([row], "n_train long, n_test long, mse double, rmse double, mae double, r2 double")
 
