@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from pluvio.operators.cleaning import clean_audit_counts, clean_observations, rejected_observations
+from pluvio.operators.cleaning import clean_audit_counts, clean_observations, rejected_observations, typed_once
 from pluvio.plans.cleaning import clean_csv
 from pluvio.schema import RAW_SCHEMA
 from pluvio.sources.files import read_clean_csv, write_csv
@@ -127,3 +127,15 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
 def test_csv_tables_are_written_in_files_of_bounded_size(spark, tmp_path):
     write_csv(spark.range(600_000).coalesce(1), str(tmp_path / "rows"))
     assert len(list((tmp_path / "rows").glob("part-*.csv"))) == 2
+
+
+def test_values_are_parsed_below_the_generator_and_once(spark):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+    converted = plan(typed_once(raw))
+    assert not any("RLIKE" in line for line in converted if "Generate" in line)
+    filtered = plan(typed_once(raw).where("rainfall_mm > 3 and pressure_hpa > 950"))
+    assert sum(line.count("RLIKE") for line in filtered) == sum(line.count("RLIKE") for line in converted) > 0
