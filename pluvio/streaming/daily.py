@@ -23,7 +23,7 @@ from pyspark.storagelevel import StorageLevel
 from pluvio.functions.parsing import utc_date
 from pluvio.operators.analytics import daily_location_summary
 from pluvio.operators.cleaning import judge_observations
-from pluvio.schema import CLEAN_KEY, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from pluvio.schema import CLEAN_KEY, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_COLUMNS
 from pluvio.streaming.sinks import read_batches, write_batch
 
 LATENESS_DAYS = 7
@@ -65,16 +65,18 @@ def summarise_batch(batch: DataFrame, batch_id: int, state: str, summary_path: s
     spark = batch.sparkSession
     before = read_batches(spark, f"{state}/progress", PROGRESS).where(_after(F.col("batch_id")) < batch_id)
     closed = before.agg(F.max("closed_to")).first()[0]
-    judged = judge_observations(batch).where(F.col("clean_date").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    on_time = F.coalesce(on_time_condition(lateness_days), F.lit(False))
+    if closed is not None:
+        on_time &= F.col("clean_date") > F.lit(closed)
+    # Only late readings are needed as they came, so others are kept without their texts.
+    judged = judge_observations(batch).where(F.col("clean_date").isNotNull()).withColumn("on_time", on_time).select(
+        "on_time", F.col("reason").isNull().alias("valid"), "received_at", *[F.col(f"clean_{c}") for c in CLEAN_KEY],
+        *[F.when(~F.col("on_time"), F.col(c)).alias(c) for c in RAW_TEXT_COLUMNS]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        on_time = F.coalesce(on_time_condition(lateness_days), F.lit(False))
-        if closed is not None:
-            on_time &= F.col("clean_date") > F.lit(closed)
-        write_batch(judged.where(~on_time).select(*RAW_COLUMNS), late_path, batch_id)
-        valid = judged.where(F.col("reason").isNull())
-        clean = valid.where(on_time).select(*[F.col(f"clean_{c}").alias(c) for c in CLEAN_KEY]).distinct()
-        # Ranges of all columns, date first, so that files hold few days and a busy day fills several.
-        write_batch(clean.repartitionByRange(*CLEAN_KEY).sortWithinPartitions("date"), f"{state}/readings", batch_id)
+        write_batch(judged.where(~F.col("on_time")).select(*RAW_COLUMNS), late_path, batch_id)
+        valid = judged.where("valid")
+        clean = valid.where("on_time").select(*[F.col(f"clean_{c}").alias(c) for c in CLEAN_KEY]).distinct()
+        write_batch(clean.sortWithinPartitions("date"), f"{state}/readings", batch_id)
         passed = valid.agg(F.date_sub(utc_date(F.max("received_at")), lateness_days + 1)).first()[0]
     finally:
         judged.unpersist()
